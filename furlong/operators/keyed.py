@@ -94,9 +94,10 @@ def upsert_replace(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
     """The table after replacing, per key, the stored row with the batch's last row.
 
     Stored keys absent from the batch stay as they are. The batch keys are
-    broadcast to the scan of the stored table when they are few enough.
+    broadcast to the scan of the stored table when they are few enough. With
+    an empty ``order`` the batch must already hold one row per key.
     """
     keys = list(keys)
-    latest = last_per_key(batch, keys, order)
+    latest = last_per_key(batch, keys, order) if order else batch
     kept = _match_stored(stored, latest.select(*keys), keys, "left_anti", broadcast_limit)
     return kept.unionByName(latest.select(*stored.columns))

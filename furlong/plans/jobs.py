@@ -344,3 +344,28 @@ def stored_runner_key_audit(spark, root):
 def win_percent_counts(spark, root):
     return runner_plan.win_percent_counts(_runners(spark, root))
 
+
+# ---------------------------------------------------------------- incremental
+
+
+def incremental_runner_transform(spark, root):
+    """Cleans the stored runners, loads the landed pages, then cleans only what changed.
+
+    The stored runner table opens the change log; the first run cleans it
+    whole. The page load then adds and replaces runner rows, and the second
+    run (resuming from the same checkpoint) cleans just those and merges them
+    into the clean runner table, which is returned.
+    """
+    from furlong.streaming.runners import FEATURES, feature_store, start_runner_cleaning
+
+    folder = fresh_folder(spark, "incremental_runner_transform")
+    store = feature_store(spark, f"{folder}/store")
+    store.seed("race_details", _t(spark, root, "race_details"))
+    store.seed("horse_results", _t(spark, root, "horse_results"), log=True)
+    checkpoint = f"{folder}/checkpoint"
+    start_runner_cleaning(spark, store, checkpoint).awaitTermination()
+    race_meetings = _t(spark, root, "races").select("race_id", "meeting_id")
+    page_plan.ingest_race_pages(spark, _t(spark, root, "race_pages"), store, race_meetings)
+    start_runner_cleaning(spark, store, checkpoint).awaitTermination()
+    return store.read(FEATURES)
+

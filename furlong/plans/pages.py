@@ -287,34 +287,54 @@ def load_race_details(stored: DataFrame, details: DataFrame, complete: DataFrame
     return new_rows(stored, batch, ["race_id"], ["load_seq"]).select(*RACE_DETAILS.fieldNames())
 
 
-def ingest_race_pages(spark: SparkSession, pages: DataFrame, store: TableStore,
-                      race_meetings: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Loads the complete page sets of ``pages`` into ``store``.
-
-    Details are appended first-wins; runners replace stored rows last-wins
-    per (race_id, running_number), writing the next snapshot of
-    horse_results; incomplete races go to ``rejects`` and add nothing.
-    Parsed pages are checkpointed once and shared by every output.
+def page_set_outputs(spark: SparkSession, pages: DataFrame,
+                     race_meetings: DataFrame | None = None) -> dict[str, DataFrame]:
+    """What a set of landed pages contributes, race by race.
+
+    ``details``: one row per complete race (with ``load_seq``); ``runners``:
+    the merged raw runner rows of complete races, last row per
+    (race_id, running_number); ``rejects``: incomplete races. Every output
+    depends only on the pages of its own race. The completeness verdicts and
+    the parsed pages are checkpointed once and shared by all three.
     """
     work_root(spark)
     ship_package(spark)
     complete = complete_page_sets(pages).checkpoint()
     ok = complete.where("complete").select("race_id")
     parsed = parse_used_pages(pages).join(ok, "race_id", "left_semi").checkpoint()
-
-    details = race_details_from(parsed)
-    store.append("race_details", load_race_details(store.read("race_details"), details, complete))
-
     merged = merge_runner_sources(results_from(parsed), overview_from(parsed), form_from(parsed),
                                   race_meetings)
-    stored = store.read("horse_results")
-    store.replace("horse_results", upsert_replace(
-        stored, merged, ["race_id", "running_number"], ["load_seq", "ordinal"]))
+    return {
+        "details": race_details_from(parsed),
+        "runners": last_per_key(merged, ["race_id", "running_number"], ["load_seq", "ordinal"]),
+        "rejects": page_rejects(pages),
+    }
+
 
-    rejects = page_rejects(pages)
-    shaped = as_rejects(rejects, "pages", race_id=F.col("race_id"), reason=F.col("reason"),
-                        detail=F.col("missing"))
-    store.append("rejects", new_rejects(store.read("rejects"), shaped))
+def page_rejects_as_log(rejects: DataFrame) -> DataFrame:
+    return as_rejects(rejects, "pages", race_id=F.col("race_id"), reason=F.col("reason"),
+                      detail=F.col("missing"))
+
+
+def ingest_race_pages(spark: SparkSession, pages: DataFrame, store: TableStore,
+                      race_meetings: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Loads the complete page sets of ``pages`` into ``store``.
+
+    Details are appended first-wins; runners replace stored rows last-wins
+    per (race_id, running_number), writing the next snapshot of
+    horse_results, and the replacing rows are appended to the runner change
+    log for incremental cleaning; incomplete races go to ``rejects`` and add
+    nothing.
+    """
+    out = page_set_outputs(spark, pages, race_meetings)
+    store.append("race_details", new_rows(
+        store.read("race_details"), out["details"], ["race_id"], ["load_seq"]))
+    runners = out["runners"].select(*HORSE_RESULTS_COLUMNS)
+    store.replace("horse_results", upsert_replace(
+        store.read("horse_results"), runners, ["race_id", "running_number"], []))
+    store.log_changes("horse_results", runners)
+    store.append("rejects", new_rejects(store.read("rejects"),
+                                        page_rejects_as_log(out["rejects"])))
     return {"race_details": store.read("race_details"),
             "horse_results": store.read("horse_results"),
             "rejects": store.read("rejects")}

@@ -20,8 +20,8 @@ PASS_THROUGH = ["weight", "flucs", "sire_all", "sire_dry", "sire_wet", "sire_sta
 RECORD_FEATURES = [f"{c}_{p}" for c in RECORD_COLUMNS for p in R.RECORD_PARTS]
 
 
-def transform_horse_results(runners: DataFrame) -> DataFrame:
-    """The 151-column clean runner table.
+def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 151-column clean runner table (plus the ``keep`` columns, passed through as is).
 
     Kept and typed: ids, finish, saddle number, name and people (lower case),
     barrier, age, weight text, pedigree, margin in lengths, starting price,
@@ -31,9 +31,11 @@ def transform_horse_results(runners: DataFrame) -> DataFrame:
     counts and five last-starts features. Dropped: raw positions, the 25
     record texts and the last-starts text.
     """
+    if keep:
+        runners = runners.withColumn("_keep", F.struct(*keep)).drop(*keep)
     df = blank_to_null(runners)
     low = {c: F.lower(c).alias(c) for c in RUNNER_LOWER}
-    return df.select(
+    clean = df.select(
         "meeting_id", "race_id",
         R.finish("finish_position").alias("finish_position"),
         R.saddle_number("running_number").alias("running_number"),
@@ -62,7 +64,10 @@ def transform_horse_results(runners: DataFrame) -> DataFrame:
         *R.form_flag_columns("form_letters"),
         *[R.record_part(c, p).alias(f"{c}_{p}") for c in RECORD_COLUMNS for p in R.RECORD_PARTS],
         *R.last10_feature_columns("last_10"),
+        *([F.col("_keep")] if keep else []),
     )
+    return clean.select(*[c for c in clean.columns if c != "_keep"],
+                        *[F.col(f"_keep.{k}").alias(k) for k in keep]) if keep else clean
 
 
 # ---------------------------------------------------------------- per-feature views

@@ -11,11 +11,18 @@ readers always take the highest committed one, so:
   the write commits, and a failed write leaves the previous snapshot current.
 
 Old snapshots are left in place for readers that are still using them.
+
+A table can also keep a change log, ``<root>/<table>_changes``: an append-only
+folder of the rows each load added or replaced, stamped with a ``change_seq``.
+Incremental jobs read it as a file stream, so they see each change once.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furlong import schemas
@@ -69,10 +76,15 @@ class TableStore:
             empty = self.spark.createDataFrame([], self.schemas[table])
             self._write_version(table, empty)
 
-    def seed(self, table: str, df: DataFrame) -> None:
-        """Initial load of an existing export; does nothing once the table exists."""
+    def seed(self, table: str, df: DataFrame, log: bool = False) -> None:
+        """Initial load of an existing export; does nothing once the table exists.
+
+        With ``log`` the seeded rows also open the table's change log.
+        """
         if not self.exists(table):
             self._write_version(table, df.select(*self.schemas[table].fieldNames()))
+            if log:
+                self.log_changes(table, self.read(table))
 
     def read(self, table: str) -> DataFrame:
         path = self.current_path(table)
@@ -90,6 +102,21 @@ class TableStore:
         """Writes ``df`` as the table's next snapshot; it becomes current on commit."""
         self._write_version(table, df.select(*self.schemas[table].fieldNames()))
 
+    # ------------------------------------------------------------ change log
+
+    def changes_path(self, table: str) -> str:
+        return f"{self.root}/{table}_changes"
+
+    def changes_schema(self, table: str) -> T.StructType:
+        return T.StructType(self.schemas[table].fields
+                            + [T.StructField("change_seq", T.LongType())])
+
+    def log_changes(self, table: str, rows: DataFrame) -> None:
+        """Appends rows a load added or replaced, stamped later than any before them."""
+        stamp = time.time_ns()
+        rows.select(*self.schemas[table].fieldNames()).withColumn(
+            "change_seq", F.lit(stamp)).write.mode("append").parquet(self.changes_path(table))
+
     def _write_version(self, table: str, df: DataFrame) -> None:
         taken = self._versions(table, committed=False)
         n = (taken[-1] + 1) if taken else 0
