@@ -70,9 +70,11 @@ def adjusted_weight(c: str | Column = "weight") -> Column:
 
 
 def margin_lengths(margin: str | Column = "margin",
-                   finish_position: str | Column = "finish_position") -> Column:
+                   finish_position: str | Column = "finish_position",
+                   parsed_finish: Column | None = None) -> Column:
     """0 for a winner; otherwise the margin with trailing 'L's removed, as a number."""
-    return F.when(finish(finish_position) == 1, F.lit(0.0)).otherwise(
+    fin = parsed_finish if parsed_finish is not None else finish(finish_position)
+    return F.when(fin == 1, F.lit(0.0)).otherwise(
         num(F.regexp_replace(col(margin), "L+$", ""))
     )
 
@@ -119,16 +121,30 @@ def form_flag_columns(c: str | Column = "form_letters") -> list[Column]:
 
 # ---------------------------------------------------------------- records
 
-_RECORD = r"^\s*([0-9]+)\s*:\s*([0-9]+)\s*-\s*([0-9]+)\s*-\s*([0-9]+)\s*$"
+# 'starts: wins-seconds-thirds'; (?U) lets the outer white space be any Unicode
+# white space, which is the same as trimming first.
+_RECORD = r"(?U)^\s*([0-9]+)\s*:\s*([0-9]+)\s*-\s*([0-9]+)\s*-\s*([0-9]+)\s*$"
 RECORD_PARTS = ["starts", "wins", "seconds", "thirds"]
 
 
+def record_counts(c: str | Column) -> Column:
+    """[starts, wins, seconds, thirds] as array<smallint>, or NULL for any other text.
+
+    One pattern check and one split per value; the four counts are then taken
+    from the array, so a record is parsed once however many counts are used.
+    """
+    x = col(c)
+    digits = F.split(F.regexp_replace(x, "[^0-9:-]", ""), "[:-]")
+    return F.when(x.rlike(_RECORD), digits.try_cast("array<smallint>"))
+
+
+def record_part_of(counts: Column, part: str) -> Column:
+    """One count from :func:`record_counts`; a value that is not a record gives 0."""
+    return F.coalesce(F.get(counts, RECORD_PARTS.index(part)), F.lit(0).cast("smallint"))
+
+
 def record_part(c: str | Column, part: str) -> Column:
-    """One count of a 'starts: wins-seconds-thirds' record; any other text gives 0."""
-    t = unicode_trim(col(c))
-    group = RECORD_PARTS.index(part) + 1
-    value = F.when(t.rlike(_RECORD), F.regexp_extract(t, _RECORD, group).try_cast("smallint"))
-    return F.coalesce(value, F.lit(0).cast("smallint"))
+    return record_part_of(record_counts(c), part)
 
 
 # ---------------------------------------------------------------- last starts
@@ -155,14 +171,13 @@ def last10_runs(kept: Column) -> Column:
     )
 
 
-def last10_feature_columns(c: str | Column = "last_10") -> list[Column]:
-    """The five last-starts features; a runner with no runs gets zeros.
+def last10_features_of(kept: Column, runs: Column) -> list[Column]:
+    """The five last-starts features from the kept symbols and their run values.
 
     The weighted average gives run i (1-based, left to right) weight i, so the
-    most recent start counts most. The string is not cut to ten symbols.
+    most recent start counts most. A runner with no runs gets zeros; the
+    string is not cut to ten symbols.
     """
-    kept = last10_symbols(c)
-    runs = last10_runs(kept)
     n = F.size(runs)
     weighted = F.aggregate(
         F.transform(runs, lambda v, i: v * (i + 1)), F.lit(0).cast("bigint"),
@@ -184,6 +199,11 @@ def last10_feature_columns(c: str | Column = "last_10") -> list[Column]:
     ]
 
 
+def last10_feature_columns(c: str | Column = "last_10") -> list[Column]:
+    kept = last10_symbols(c)
+    return last10_features_of(kept, last10_runs(kept))
+
+
 # ---------------------------------------------------------------- money and percentages
 
 _MONEY = r"(?U)^\$?\s*([0-9]+(?:\.[0-9]+)?)\s*([KM]?)\s*$"

@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy work over the cluster when the input is stored in few files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` over at least as many partitions as the session has cores.
+
+    A table stored as one or two large files is read by one or two tasks, and
+    row-heavy parsing would then run on one or two cores. Below the session's
+    parallelism the rows are hash-partitioned on ``keys`` (deterministic, no
+    sort); inputs already split into enough partitions, as large tables are,
+    pass through without an exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)

@@ -34,10 +34,20 @@ def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = ()) -> D
     if keep:
         runners = runners.withColumn("_keep", F.struct(*keep)).drop(*keep)
     df = blank_to_null(runners)
+    # Values used by several features are parsed once here; Catalyst keeps this
+    # projection apart from the next because each is used more than once.
+    kept = R.last10_symbols("last_10")
+    parsed = df.select(
+        *df.columns,
+        R.finish("finish_position").alias("_finish"),
+        kept.alias("_kept"),
+        R.last10_runs(kept).alias("_runs"),
+        *[R.record_counts(c).alias(f"_rec_{c}") for c in RECORD_COLUMNS],
+    )
     low = {c: F.lower(c).alias(c) for c in RUNNER_LOWER}
-    clean = df.select(
+    clean = parsed.select(
         "meeting_id", "race_id",
-        R.finish("finish_position").alias("finish_position"),
+        F.col("_finish").alias("finish_position"),
         R.saddle_number("running_number").alias("running_number"),
         low["name"],
         R.barrier_number("barrier").alias("barrier"),
@@ -45,7 +55,7 @@ def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = ()) -> D
         low["sex"], low["trainer"], low["jockey"],
         "weight",
         low["sire"], low["dam"],
-        R.margin_lengths("margin", "finish_position").alias("margin"),
+        R.margin_lengths("margin", parsed_finish=F.col("_finish")).alias("margin"),
         R.starting_price("sp").alias("sp"),
         "flucs", "sire_all", "sire_dry", "sire_wet", "sire_starts", "form_letters",
         R.rating_value("rating").alias("rating"),
@@ -62,8 +72,9 @@ def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = ()) -> D
         R.position_at("position_400m").alias("pos_400"),
         R.position_at("position_800m").alias("pos_800"),
         *R.form_flag_columns("form_letters"),
-        *[R.record_part(c, p).alias(f"{c}_{p}") for c in RECORD_COLUMNS for p in R.RECORD_PARTS],
-        *R.last10_feature_columns("last_10"),
+        *[R.record_part_of(F.col(f"_rec_{c}"), p).alias(f"{c}_{p}")
+          for c in RECORD_COLUMNS for p in R.RECORD_PARTS],
+        *R.last10_features_of(F.col("_kept"), F.col("_runs")),
         *([F.col("_keep")] if keep else []),
     )
     return clean.select(*[c for c in clean.columns if c != "_keep"],
@@ -127,7 +138,9 @@ def runner_percentages(runners: DataFrame) -> DataFrame:
 
 
 def runner_last10_features(runners: DataFrame) -> DataFrame:
-    return runners.select(*KEY, *R.last10_feature_columns())
+    kept = R.last10_symbols("last_10")
+    parsed = runners.select(*KEY, kept.alias("_kept"), R.last10_runs(kept).alias("_runs"))
+    return parsed.select(*KEY, *R.last10_features_of(F.col("_kept"), F.col("_runs")))
 
 
 def runner_clean_text(runners: DataFrame) -> DataFrame:
@@ -141,14 +154,14 @@ def runner_clean_text(runners: DataFrame) -> DataFrame:
 def runner_career_records(runners: DataFrame) -> DataFrame:
     """One row per runner and record column, with its four counts.
 
-    Each record is parsed once into a struct, and the 25 structs are
-    unpivoted with ``stack`` in the same projection, so there is no shuffle.
+    Each record is parsed once into an array of four counts, the 25 arrays
+    are unpivoted, and the counts are read from the array: no shuffle, one
+    pattern check per record.
     """
-    parsed = runners.select(*KEY, *[
-        F.struct(*[R.record_part(c, p).alias(p) for p in R.RECORD_PARTS]).alias(c)
-        for c in RECORD_COLUMNS])
+    parsed = runners.select(*KEY, *[R.record_counts(c).alias(c) for c in RECORD_COLUMNS])
     long = parsed.unpivot(KEY, RECORD_COLUMNS, "record", "counts")
-    return long.select(*KEY, "record", *[F.col(f"counts.{p}").alias(p) for p in R.RECORD_PARTS])
+    return long.select(*KEY, "record", *[R.record_part_of(F.col("counts"), p).alias(p)
+                                         for p in R.RECORD_PARTS])
 
 
 # ---------------------------------------------------------------- reports
