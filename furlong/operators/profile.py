@@ -22,6 +22,22 @@ def value_counts(df: DataFrame, cols: Sequence[str], name_col: str = "column",
             .groupBy(name_col, value_col).agg(F.count(F.lit(1)).alias(count_col)))
 
 
+# Code points of the characters Java's Unicode \s matches (White_Space).
+WHITE_SPACE_CODE_POINTS = [9, 10, 11, 12, 13, 32, 133, 160, 5760, 8192, 8193,
+                           8194, 8195, 8196, 8197, 8198, 8199, 8200, 8201, 8202, 8232, 8233,
+                           8239, 8287, 12288]
+
+
+def is_blank(c) -> F.Column:
+    """Non-empty text made only of white space (Unicode included).
+
+    The pattern is only tried on values whose first character is white
+    space, so ordinary values cost one code-point lookup.
+    """
+    starts_blank = F.ascii(c).isin(*WHITE_SPACE_CODE_POINTS)
+    return F.when(starts_blank, c.rlike(r"^(?U)\s+$")).otherwise(F.lit(False))
+
+
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, exact '' and non-empty all-white-space values.
 
@@ -37,8 +53,7 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
             c = F.col(field.name)
             is_text = isinstance(field.dataType, T.StringType)
             empty = F.count_if(c == "") if is_text else F.lit(0).cast("bigint")
-            blank = (F.count_if((c != "") & c.rlike(r"^(?U)\s+$")) if is_text
-                     else F.lit(0).cast("bigint"))
+            blank = F.count_if(is_blank(c)) if is_text else F.lit(0).cast("bigint")
             aggs.append(F.struct(
                 F.lit(i).alias("position"),
                 F.lit(field.name).alias("column_name"),

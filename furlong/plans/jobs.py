@@ -351,6 +351,24 @@ def win_percent_counts(spark, root):
     return runner_plan.win_percent_counts(_runners(spark, root))
 
 
+# ---------------------------------------------------------------- form-study reports
+
+
+def trainer_jockey_combinations(spark, root):
+    from furlong.plans.reports import trainer_jockey_combinations as build
+    return build(_runners(spark, root))
+
+
+def barrier_win_rates(spark, root):
+    from furlong.plans.reports import barrier_win_rates as build
+    return build(_runners(spark, root), _t(spark, root, "races"))
+
+
+def favourite_results(spark, root):
+    from furlong.plans.reports import favourite_results as build
+    return build(_runners(spark, root), _t(spark, root, "races"))
+
+
 # ---------------------------------------------------------------- incremental
 
 
