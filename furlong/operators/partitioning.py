@@ -13,6 +13,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     parallelism the rows are hash-partitioned on ``keys`` (deterministic, no
     sort); inputs already split into enough partitions, as large tables are,
     pass through without an exchange.
+
+    Call it on a table as read (a scan, possibly filtered and projected):
+    counting the partitions of a plan that already shuffles would make Spark
+    run that shuffle early, and such a plan has its parallelism set anyway.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

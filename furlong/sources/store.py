@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furlong import schemas
+from furlong.operators.partitioning import spread
 
 
 class TableStore:
@@ -79,10 +80,14 @@ class TableStore:
     def seed(self, table: str, df: DataFrame, log: bool = False) -> None:
         """Initial load of an existing export; does nothing once the table exists.
 
-        With ``log`` the seeded rows also open the table's change log.
+        ``df`` is a table as read (an export stored in few large files is
+        written back by one task per core). With ``log`` the seeded rows also
+        open the table's change log.
         """
         if not self.exists(table):
-            self._write_version(table, df.select(*self.schemas[table].fieldNames()))
+            keys = schemas.TABLE_KEYS.get(table, [])
+            rows = df.select(*self.schemas[table].fieldNames())
+            self._write_version(table, spread(rows, *keys))
             if log:
                 self.log_changes(table, self.read(table))
 
