@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], name_col: str = "column",
@@ -41,34 +40,26 @@ def is_blank(c) -> F.Column:
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, exact '' and non-empty all-white-space values.
 
-    Each table is profiled by a single global aggregation (one pass over its
-    rows, partial counts combined map-side), then unpivoted to one row per
-    column.
+    Every row is turned into one (column, value) cell per column and the cells
+    are counted per column. Each task combines its cells into at most one row
+    per column before the shuffle, so the exchange carries a few rows per
+    task whatever the table size. Non-text values are compared as text, and
+    text made from a number, date or flag is never '' or blank.
     """
     parts = []
     for table, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
-        names = []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(field.name)
-            is_text = isinstance(field.dataType, T.StringType)
-            empty = F.count_if(c == "") if is_text else F.lit(0).cast("bigint")
-            blank = F.count_if(is_blank(c)) if is_text else F.lit(0).cast("bigint")
-            aggs.append(F.struct(
-                F.lit(i).alias("position"),
-                F.lit(field.name).alias("column_name"),
-                F.count_if(c.isNull()).alias("n_null"),
-                empty.alias("n_empty"),
-                blank.alias("n_blank"),
-            ).alias(f"c{i}"))
-            names.append(f"c{i}")
-        wide = df.agg(*aggs)
-        long = wide.select(
-            F.lit(table).alias("table_name"), "n_rows",
-            F.explode(F.array(*[F.col(n) for n in names])).alias("c"),
-        )
-        parts.append(long.select(
-            "table_name", "c.column_name", "n_rows", "c.n_null", "c.n_empty", "c.n_blank"))
+        cells = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in df.columns])
+        long = df.select(F.explode(cells).alias("cell")).select("cell.*")
+        v = F.col("value")
+        counted = long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(v.isNull()).alias("n_null"),
+            F.count_if(v == "").alias("n_empty"),
+            F.count_if(is_blank(v)).alias("n_blank"))
+        parts.append(counted.select(F.lit(table).alias("table_name"), "column_name", "n_rows",
+                                    "n_null", "n_empty", "n_blank"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
