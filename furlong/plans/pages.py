@@ -193,8 +193,19 @@ def form_with_presence(parsed: DataFrame) -> DataFrame:
                        name.alias("name"), *grid, *spans, *present)
 
 
-def form_from(parsed: DataFrame) -> DataFrame:
-    return form_with_presence(parsed).drop(*[f"has_{c}" for c in CARRIED_COLUMNS])
+def form_from(parsed: DataFrame, compat: bool = False) -> DataFrame:
+    """One row per unscratched form block with grid and spans pivoted.
+
+    With ``compat`` the scraper's accidental behaviour is reproduced: a block
+    without a sire-statistic or flucs span takes the previous block's value
+    in the race, and the sire's 'Wet' percentage replaces the runner's own
+    'Wet' record.
+    """
+    form = form_with_presence(parsed)
+    if compat:
+        form = carry_forward(form, {c: f"has_{c}" for c in CARRIED_COLUMNS}, ["race_id"],
+                             ["ordinal"]).withColumn("wet", F.col("sire_wet"))
+    return form.drop(*[f"has_{c}" for c in CARRIED_COLUMNS])
 
 
 def carry_forward_sire_stats(parsed: DataFrame) -> DataFrame:
@@ -218,14 +229,15 @@ def merge_runner_sources(results: DataFrame, overview: DataFrame, form: DataFram
     Every result row is kept and enriched with the last overview and the last
     form row of the same race and exactly the same name; fields without a
     match are ''. ``race_meetings`` (race_id, meeting_id) supplies the meeting
-    id when given. All joins are on race_id (at most a few dozen runners per
+    id when given (the least one if a race id is stored twice). All joins are on race_id (at most a few dozen runners per
     race), so no key is hot.
     """
     ov = last_per_key(overview, ["race_id", "name"], ["ordinal"]).drop("ordinal")
     fm = last_per_key(form, ["race_id", "name"], ["ordinal"]).drop("ordinal")
     merged = results.join(ov, ["race_id", "name"], "left").join(fm, ["race_id", "name"], "left")
     if race_meetings is not None:
-        merged = merged.join(race_meetings.dropDuplicates(["race_id"]), "race_id", "left")
+        one_per_race = race_meetings.groupBy("race_id").agg(F.min("meeting_id").alias("meeting_id"))
+        merged = merged.join(one_per_race, "race_id", "left")
     else:
         merged = merged.withColumn("meeting_id", F.lit(None).cast("string"))
     renamed = {"finish_position": "place"}
@@ -252,18 +264,27 @@ def unmatched_runner_names(results: DataFrame, overview: DataFrame, form: DataFr
 # ---------------------------------------------------------------- keys and the load
 
 
-def race_page_keys(races: DataFrame, meetings: DataFrame, start, end, base: str = "",
-                   section: str = "***") -> DataFrame:
-    """The three page addresses of every race whose meeting date is in [start, end].
+def races_for_dates(races: DataFrame, meetings: DataFrame, start, end) -> DataFrame:
+    """Races whose meeting's date (yyyy-mm-dd) lies in [start, end], with both slugs.
 
-    ``section`` is the site's path segment for the sport.
+    Races without a stored meeting or with an unreadable date are left out.
+    Meetings are the small side of the join (a few races each).
     """
     from furlong.sources.calendar import as_date
     m = meetings.select("meeting_id", iso_date("date_utc").alias("meeting_date"),
                         F.col("slug").alias("meeting_slug"))
-    kept = races.select("race_id", "meeting_id", F.col("slug").alias("race_slug")).join(
+    return races.select("race_id", "meeting_id", F.col("slug").alias("race_slug")).join(
         m, "meeting_id").where(
         F.col("meeting_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+
+
+def race_page_keys(races: DataFrame, meetings: DataFrame, start, end, base: str = "",
+                   section: str = "***") -> DataFrame:
+    """The three page addresses of every race whose meeting date is in [start, end].
+
+    ``section`` is the site's path segment for the sport.
+    """
+    kept = races_for_dates(races, meetings, start, end)
     page_slug = F.concat(F.col("meeting_slug"), F.lit("/"), F.col("race_slug"))
     kinds = F.array(
         F.struct(F.lit(RESULTS).alias("kind"),
@@ -288,7 +309,8 @@ def load_race_details(stored: DataFrame, details: DataFrame, complete: DataFrame
 
 
 def page_set_outputs(spark: SparkSession, pages: DataFrame,
-                     race_meetings: DataFrame | None = None) -> dict[str, DataFrame]:
+                     race_meetings: DataFrame | None = None,
+                     compat: bool = False) -> dict[str, DataFrame]:
     """What a set of landed pages contributes, race by race.
 
     ``details``: one row per complete race (with ``load_seq``); ``runners``:
@@ -302,8 +324,8 @@ def page_set_outputs(spark: SparkSession, pages: DataFrame,
     complete = complete_page_sets(pages).checkpoint()
     ok = complete.where("complete").select("race_id")
     parsed = parse_used_pages(pages).join(ok, "race_id", "left_semi").checkpoint()
-    merged = merge_runner_sources(results_from(parsed), overview_from(parsed), form_from(parsed),
-                                  race_meetings)
+    merged = merge_runner_sources(results_from(parsed), overview_from(parsed),
+                                  form_from(parsed, compat), race_meetings)
     return {
         "details": race_details_from(parsed),
         "runners": last_per_key(merged, ["race_id", "running_number"], ["load_seq", "ordinal"]),
@@ -317,7 +339,8 @@ def page_rejects_as_log(rejects: DataFrame) -> DataFrame:
 
 
 def ingest_race_pages(spark: SparkSession, pages: DataFrame, store: TableStore,
-                      race_meetings: DataFrame | None = None) -> dict[str, DataFrame]:
+                      race_meetings: DataFrame | None = None,
+                      compat: bool = False) -> dict[str, DataFrame]:
     """Loads the complete page sets of ``pages`` into ``store``.
 
     Details are appended first-wins; runners replace stored rows last-wins
@@ -326,7 +349,7 @@ def ingest_race_pages(spark: SparkSession, pages: DataFrame, store: TableStore,
     log for incremental cleaning; incomplete races go to ``rejects`` and add
     nothing.
     """
-    out = page_set_outputs(spark, pages, race_meetings)
+    out = page_set_outputs(spark, pages, race_meetings, compat)
     store.append("race_details", new_rows(
         store.read("race_details"), out["details"], ["race_id"], ["load_seq"]))
     runners = out["runners"].select(*HORSE_RESULTS_COLUMNS)

@@ -20,7 +20,8 @@ PASS_THROUGH = ["weight", "flucs", "sire_all", "sire_dry", "sire_wet", "sire_sta
 RECORD_FEATURES = [f"{c}_{p}" for c in RECORD_COLUMNS for p in R.RECORD_PARTS]
 
 
-def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = (),
+                            compat: bool = False) -> DataFrame:
     """The 151-column clean runner table (plus the ``keep`` columns, passed through as is).
 
     Kept and typed: ids, finish, saddle number, name and people (lower case),
@@ -30,6 +31,9 @@ def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = ()) -> D
     emergency flag, both weights, in-run positions, ten form flags, 100 record
     counts and five last-starts features. Dropped: raw positions, the 25
     record texts and the last-starts text.
+
+    With ``compat`` a runner without a running number is flagged as an
+    emergency runner, as the scraper's cleaner did.
     """
     if keep:
         runners = runners.withColumn("_keep", F.struct(*keep)).drop(*keep)
@@ -66,7 +70,8 @@ def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = ()) -> D
         "last_win",
         *[R.fraction(c).alias(c) for c in ["win_percent", "place_percent", "tj_win_percent"]],
         R.fraction("roi").alias("roi"),
-        R.is_emergency("running_number").alias("is_emergency_runner"),
+        (F.coalesce(F.col("running_number").endswith("e"), F.lit(True)) if compat
+         else R.is_emergency("running_number")).alias("is_emergency_runner"),
         R.original_weight("weight").alias("original_weight"),
         R.adjusted_weight("weight").alias("adjusted_weight"),
         R.position_at("position_400m").alias("pos_400"),

@@ -77,6 +77,12 @@ class TableStore:
             empty = self.spark.createDataFrame([], self.schemas[table])
             self._write_version(table, empty)
 
+    def create_raw_tables(self) -> None:
+        """Declares the four raw tables (meetings, races, race_details,
+        horse_results) and the rejects table; tables that exist are left alone."""
+        for table in (*schemas.RAW_TABLES, "rejects"):
+            self.create(table)
+
     def seed(self, table: str, df: DataFrame, log: bool = False) -> None:
         """Initial load of an existing export; does nothing once the table exists.
 

@@ -289,3 +289,32 @@ def test_round_trip_of_stored_runners(spark, sf001):
                 assert g[c] == want, (rid, name, c, g[c], want)
             checked += 1
     assert checked > 100
+
+
+def test_compat_reproduces_leaks_and_wet_overwrite(hand_pages):
+    parsed = parse_used_pages(hand_pages)
+    fm = P.form_from(parsed, compat=True).where("race_id = 'R1'").orderBy("ordinal").collect()
+    assert (fm[0].wet, fm[0].sire_wet) == ("9%", "9%")
+    assert (fm[1].sire_all, fm[1].wet) == ("6%", "9%")
+    plain = P.form_from(parsed).where("race_id = 'R1'").orderBy("ordinal").collect()
+    assert (plain[0].wet, plain[1].sire_all) == ("3: 1-0-1", "")
+
+
+def test_races_for_dates_keeps_readable_dates_in_range(spark):
+    from furlong.schemas import MEETINGS, RACES
+    blank_m = {c: None for c in MEETINGS.fieldNames()}
+    blank_r = {c: None for c in RACES.fieldNames()}
+    meetings = spark.createDataFrame([
+        {**blank_m, "meeting_id": "m1", "slug": "a", "date_utc": "2020-01-02"},
+        {**blank_m, "meeting_id": "m2", "slug": "b", "date_utc": "2020-13-40"},
+        {**blank_m, "meeting_id": "m3", "slug": "c", "date_utc": "2021-01-01"}], MEETINGS)
+    races = spark.createDataFrame([
+        {**blank_r, "race_id": "r1", "meeting_id": "m1", "slug": "race-1"},
+        {**blank_r, "race_id": "r2", "meeting_id": "m2", "slug": "race-1"},
+        {**blank_r, "race_id": "r3", "meeting_id": "m3", "slug": "race-1"},
+        {**blank_r, "race_id": "r4", "meeting_id": "zz", "slug": "race-1"}], RACES)
+    keys = P.race_page_keys(races, meetings, "2020-01-01", "2020-12-31", "https://host")
+    got = sorted((r.race_id, r.kind, r.url) for r in keys.collect())
+    assert got == [("r1", "form", "https://host/form-guide/***/a/race-1/full-form"),
+                   ("r1", "overview", "https://host/form-guide/***/a/race-1/overview"),
+                   ("r1", "results", "https://host/results/***/a/race-1")]

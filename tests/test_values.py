@@ -125,3 +125,15 @@ def test_transform_meetings_rules(spark):
            for r in transform_meetings(df).collect()}
     assert got == {"1": ("no comments", "12 rd", "big track"), "2": ("n/a", "", None),
                    "3": (None, "hall", None)}
+
+
+def test_compat_flags_missing_number_as_emergency(spark):
+    from furlong.plans.runners import transform_horse_results
+    from furlong.schemas import HORSE_RESULTS
+    blank = {c: None for c in HORSE_RESULTS.fieldNames()}
+    rows = [{**blank, "race_id": "r", "running_number": v} for v in ["", "15e", "7"]]
+    df = spark.createDataFrame(rows, HORSE_RESULTS)
+    plain = [r.is_emergency_runner for r in transform_horse_results(df).collect()]
+    compat = [r.is_emergency_runner for r in transform_horse_results(df, compat=True).collect()]
+    assert plain == [False, True, False]
+    assert compat == [True, True, False]
