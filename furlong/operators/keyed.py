@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 # Batches with at most this many distinct keys are broadcast when matched
 # against a stored table, so the stored side is filtered in place rather than
-# shuffled. Larger batches fall back to a shuffled join.
-BROADCAST_KEY_LIMIT = 2_000_000
+# shuffled. Keys are short ids (tens of bytes), so the broadcast stays within
+# a few tens of MB; larger batches (a backfill) fall back to a shuffled join.
+BROADCAST_KEY_LIMIT = 250_000
 
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
