@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.functions.text import unicode_trim
-from furlong.operators.keyed import last_per_key, new_rows, upsert_replace
+from furlong.operators.keyed import last_per_key, new_rows
 from furlong.operators.rejects import as_rejects, new_rejects
 from furlong.operators.windows import carry_forward
 from furlong.schemas import FORM_GRID_COLUMNS, HORSE_RESULTS_COLUMNS, RACE_DETAILS, SIRE_COLUMNS
@@ -80,6 +80,16 @@ def split_pedigree(text: Column) -> tuple[Column, Column]:
     return sire, dam
 
 
+def strip_parentheses(text: Column) -> Column:
+    """'(7)' -> '7': parentheses trimmed from both ends (barrier, sex)."""
+    return F.btrim(text, F.lit("()"))
+
+
+def strip_prefix(text: Column, prefix: str) -> Column:
+    """Every ``prefix`` ('T:' or 'J:') deleted, then the text trimmed (trainer, jockey)."""
+    return unicode_trim(F.replace(text, F.lit(prefix), F.lit("")))
+
+
 def _after_colon(text: Column) -> Column:
     """The text after the first ':', trimmed; '' when there is no colon."""
     return F.when(F.instr(text, ":") > 0,
@@ -141,11 +151,11 @@ def results_from(parsed: DataFrame) -> DataFrame:
         "race_id", b["ordinal"].alias("ordinal"),
         b["place"].alias("place"),
         number.alias("running_number"), name.alias("name"),
-        F.btrim(b["barrier"], F.lit("()")).alias("barrier"),
+        strip_parentheses(b["barrier"]).alias("barrier"),
         b["age"].alias("age"),
-        F.btrim(b["sex"], F.lit("()")).alias("sex"),
-        unicode_trim(F.replace(b["trainer"], F.lit("T:"), F.lit(""))).alias("trainer"),
-        unicode_trim(F.replace(b["jockey"], F.lit("J:"), F.lit(""))).alias("jockey"),
+        strip_parentheses(b["sex"]).alias("sex"),
+        strip_prefix(b["trainer"], "T:").alias("trainer"),
+        strip_prefix(b["jockey"], "J:").alias("jockey"),
         b["weight"].alias("weight"),
         sire.alias("sire"), dam.alias("dam"),
         F.coalesce(pos_400, F.lit("")).alias("position_400m"),
@@ -350,11 +360,9 @@ def ingest_race_pages(spark: SparkSession, pages: DataFrame, store: TableStore,
     nothing.
     """
     out = page_set_outputs(spark, pages, race_meetings, compat)
-    store.append("race_details", new_rows(
-        store.read("race_details"), out["details"], ["race_id"], ["load_seq"]))
+    store.insert_if_absent("race_details", out["details"], ["race_id"], ["load_seq"])
     runners = out["runners"].select(*HORSE_RESULTS_COLUMNS)
-    store.replace("horse_results", upsert_replace(
-        store.read("horse_results"), runners, ["race_id", "running_number"], []))
+    store.upsert("horse_results", runners, ["race_id", "running_number"], [])
     store.log_changes("horse_results", runners)
     store.append("rejects", new_rejects(store.read("rejects"),
                                         page_rejects_as_log(out["rejects"])))

@@ -41,6 +41,26 @@ def _body(payload: Column) -> Column:
     return F.when(payload.isNull() | payload.rlike(r"^\s*$"), F.lit("{}")).otherwise(payload)
 
 
+def read_feed(feed: DataFrame) -> DataFrame:
+    """Decodes every payload: ``load_seq, feed_date, is_object, doc``.
+
+    ``is_object`` is false for text that is not a JSON object (bad or
+    truncated JSON, arrays, scalars); an empty or blank body reads as ``{}``.
+    ``doc`` holds the fields the loaders use, NULL where absent or null.
+    """
+    body = _body(F.col("payload"))
+    return feed.select(
+        "load_seq", "feed_date",
+        F.json_object_keys(body).isNotNull().alias("is_object"),
+        F.from_json(body, FEED_DOCUMENT).alias("doc"),
+    )
+
+
+def select_group(groups: Column, name: str = DEFAULT_GROUP) -> Column:
+    """The first group whose lower-cased name equals ``name``, or NULL."""
+    return F.get(F.filter(groups, lambda g: F.lower(g["group"]) == name.lower()), 0)
+
+
 def classify_feed(feed: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
     """Adds the verdict of every payload, the group names it holds and its meeting count.
 
@@ -49,46 +69,37 @@ def classify_feed(feed: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
     verdict is the first failure of: not a JSON object; a non-empty top-level
     ``errors`` array; no group of that name; the group has no meetings.
     """
-    body = _body(F.col("payload"))
-    doc = F.from_json(body, FEED_DOCUMENT)
-    parsed = feed.select(
-        "load_seq", "feed_date",
-        F.json_object_keys(body).isNotNull().alias("_is_object"),
-        doc.alias("_doc"),
-    )
-    groups = F.col("_doc.data.meetingsGrouped")
-    chosen = F.get(F.filter(groups, lambda g: F.lower(g["group"]) == group.lower()), 0)
+    parsed = read_feed(feed)
+    is_object = F.col("is_object")
+    groups = F.col("doc.data.meetingsGrouped")
+    chosen = select_group(groups, group)
     meetings = chosen["meetings"]
-    has_errors = F.coalesce(F.size(F.col("_doc.errors")) > 0, F.lit(False))
+    has_errors = F.coalesce(F.size(F.col("doc.errors")) > 0, F.lit(False))
     status = (
-        F.when(~F.col("_is_object"), F.lit(BAD_JSON))
+        F.when(~is_object, F.lit(BAD_JSON))
         .when(has_errors, F.lit(ERRORS))
         .when(chosen.isNull(), F.lit(GROUP_MISSING))
         .when(F.coalesce(F.size(meetings), F.lit(0)) == 0, F.lit(NO_MEETINGS))
         .otherwise(F.lit(OK))
     )
-    seen = F.when(F.col("_is_object"), F.coalesce(
+    seen = F.when(is_object, F.coalesce(
         F.transform(groups, lambda g: g["group"]), F.array().cast("array<string>")))
     return parsed.select(
         "load_seq", "feed_date",
         status.alias("status"),
         seen.alias("groups_seen"),
-        F.when(F.col("_is_object"), F.coalesce(F.size(meetings), F.lit(0)))
+        F.when(is_object, F.coalesce(F.size(meetings), F.lit(0)))
         .otherwise(F.lit(0)).alias("n_meetings"),
-        F.when(F.col("_is_object"), meetings).alias("meetings"),
+        F.when(is_object, meetings).alias("meetings"),
     )
 
 
 def feed_groups(feed: DataFrame) -> DataFrame:
     """One row per group element of every payload that decodes to a JSON object."""
-    body = _body(F.col("payload"))
-    parsed = feed.select(
-        "load_seq", "feed_date",
-        F.json_object_keys(body).isNotNull().alias("_is_object"),
-        F.from_json(body, FEED_DOCUMENT)["data"]["meetingsGrouped"].alias("_groups"),
-    ).where("_is_object")
+    parsed = read_feed(feed).where("is_object")
     return parsed.select(
-        "load_seq", "feed_date", F.posexplode("_groups").alias("group_ordinal", "g"),
+        "load_seq", "feed_date",
+        F.posexplode("doc.data.meetingsGrouped").alias("group_ordinal", "g"),
     ).select(
         "load_seq", "feed_date", "group_ordinal",
         F.col("g.group").alias("group_name"),

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furlong import schemas
+from furlong.operators.keyed import new_rows, upsert_replace
 from furlong.operators.partitioning import spread
 
 
@@ -109,6 +110,15 @@ class TableStore:
         rows.select(*self.schemas[table].fieldNames()).write.mode("append").parquet(
             self.current_path(table))
 
+    def insert_if_absent(self, table: str, batch: DataFrame, keys: list[str],
+                         order: list[str]) -> None:
+        """Appends the batch's first row per key for keys the table does not hold."""
+        self.append(table, new_rows(self.read(table), batch, keys, order))
+
+    def upsert(self, table: str, batch: DataFrame, keys: list[str], order: list[str]) -> None:
+        """Replaces, per key, the stored row with the batch's last row (next snapshot)."""
+        self.replace(table, upsert_replace(self.read(table), batch, keys, order))
+
     def replace(self, table: str, df: DataFrame) -> None:
         """Writes ``df`` as the table's next snapshot; it becomes current on commit."""
         self._write_version(table, df.select(*self.schemas[table].fieldNames()))
