@@ -12,6 +12,14 @@ readers always take the highest committed one, so:
 
 Old snapshots are left in place for readers that are still using them.
 
+Tables keyed for last-wins replacement (runners) can be stored in hash
+buckets of a key column, ``<root>/<table>/v=<n>/key_bucket=<b>``. A replacement
+then rewrites only the buckets the batch touches, with Spark's dynamic
+partition overwrite (new files are staged and swapped in per bucket when the
+job commits), so a daily load costs a fraction of the table instead of all of
+it. Re-running a replacement gives the same table, so a load that failed
+mid-commit is repaired by running it again.
+
 A table can also keep a change log, ``<root>/<table>_changes``: an append-only
 folder of the rows each load added or replaced, stamped with a ``change_seq``.
 Incremental jobs read it as a file stream, so they see each change once.
@@ -26,18 +34,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furlong import schemas
-from furlong.operators.keyed import new_rows, upsert_replace
+from furlong.operators.keyed import last_per_key, new_rows, upsert_replace
 from furlong.operators.partitioning import spread
 
 
+BUCKET = "key_bucket"
+
+# Tables stored in hash buckets of a key column: (column, number of buckets).
+# More buckets mean smaller rewrites per load but more files; size it so a
+# bucket holds some hundreds of MB at the table's expected size.
+DEFAULT_BUCKETS = {
+    "horse_results": ("race_id", 64),
+    "runner_features": ("race_id", 64),
+}
+
+
 class TableStore:
     """Raw tables kept under one root folder (local, HDFS or object store)."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 tables: dict[str, T.StructType] | None = None):
+                 tables: dict[str, T.StructType] | None = None,
+                 buckets: dict[str, tuple[str, int]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(tables or {**schemas.RAW_TABLES, "rejects": schemas.REJECTS})
+        self.buckets = dict(DEFAULT_BUCKETS if buckets is None else buckets)
 
     # ------------------------------------------------------------ file system
 
@@ -102,13 +123,35 @@ class TableStore:
         path = self.current_path(table)
         if path is None:
             return self.spark.createDataFrame([], self.schemas[table])
+        if table in self.buckets:
+            return self._read_bucketed(table, path).drop(BUCKET)
         return self.spark.read.schema(self.schemas[table]).parquet(path)
 
+    # ------------------------------------------------------------ buckets
+
+    def _read_bucketed(self, table: str, path: str) -> DataFrame:
+        schema = T.StructType(self.schemas[table].fields
+                              + [T.StructField(BUCKET, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _with_bucket(self, table: str, df: DataFrame) -> DataFrame:
+        column, n = self.buckets[table]
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(column), F.lit(n)).cast("int"))
+
+    def _write(self, table: str, df: DataFrame, path: str, mode: str) -> None:
+        """Writes rows of ``table``; bucketed tables go one task per bucket."""
+        if table not in self.buckets:
+            df.write.mode(mode).parquet(path)
+            return
+        with_bucket = df if BUCKET in df.columns else self._with_bucket(table, df)
+        (with_bucket.repartition(BUCKET).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Adds rows to the current snapshot (creating the table when needed)."""
         self.create(table)
-        rows.select(*self.schemas[table].fieldNames()).write.mode("append").parquet(
-            self.current_path(table))
+        self._write(table, rows.select(*self.schemas[table].fieldNames()), self.current_path(table),
+                    "append")
 
     def insert_if_absent(self, table: str, batch: DataFrame, keys: list[str],
                          order: list[str]) -> None:
@@ -116,8 +159,24 @@ class TableStore:
         self.append(table, new_rows(self.read(table), batch, keys, order))
 
     def upsert(self, table: str, batch: DataFrame, keys: list[str], order: list[str]) -> None:
-        """Replaces, per key, the stored row with the batch's last row (next snapshot)."""
-        self.replace(table, upsert_replace(self.read(table), batch, keys, order))
+        """Replaces, per key, the stored row with the batch's last row.
+
+        A bucketed table (keys include its bucket column) has only the
+        buckets the batch touches rewritten in place; any other table gets
+        its next snapshot.
+        """
+        if table not in self.buckets or self.buckets[table][0] not in keys:
+            self.replace(table, upsert_replace(self.read(table), batch, keys, order))
+            return
+        self.create(table)
+        path = self.current_path(table)
+        fields = self.schemas[table].fieldNames()
+        latest = self._with_bucket(table, last_per_key(batch, keys, order) if order else batch)
+        # At most one row per bucket, so this broadcast is bounded by the bucket count.
+        touched = F.broadcast(latest.select(BUCKET).distinct())
+        stored = self._read_bucketed(table, path).join(touched, BUCKET, "left_semi")
+        kept = upsert_replace(stored, latest.select(*fields, BUCKET), keys, [])
+        self._write(table, kept, path, "overwrite")
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Writes ``df`` as the table's next snapshot; it becomes current on commit."""
@@ -141,4 +200,4 @@ class TableStore:
     def _write_version(self, table: str, df: DataFrame) -> None:
         taken = self._versions(table, committed=False)
         n = (taken[-1] + 1) if taken else 0
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/v={n}")
+        self._write(table, df, f"{self.root}/{table}/v={n}", "errorifexists")

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong import schemas
-from furlong.operators.keyed import upsert_replace
 from furlong.plans.runners import transform_horse_results
 from furlong.sources.store import TableStore
 
@@ -50,9 +49,8 @@ def feature_store(spark: SparkSession, root: str) -> TableStore:
 
 def merge_changes(store: TableStore, changes: DataFrame) -> None:
     """Merges one slice of the change log into the feature table, last change winning."""
-    store.create(FEATURES)
     clean = clean_changes(changes)
-    store.replace(FEATURES, upsert_replace(store.read(FEATURES), clean, KEY, ["change_seq"]))
+    store.upsert(FEATURES, clean, KEY, ["change_seq"])
 
 
 def start_runner_cleaning(spark: SparkSession, store: TableStore, checkpoint: str, *,
