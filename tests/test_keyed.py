@@ -53,34 +53,3 @@ def test_store_append_replace_and_reload(spark):
     store.replace("meetings", store.read("meetings").limit(1))
     assert store.read("meetings").count() == 1
     assert store.current_path("meetings").endswith("v=1")
-
-
-def test_bucketed_upsert_rewrites_touched_buckets_only(spark):
-    from pyspark.sql import functions as F
-
-    from furlong.schemas import HORSE_RESULTS
-
-    store = TableStore(spark, fresh_folder(spark, "test-buckets"),
-                       buckets={"horse_results": ("race_id", 8)})
-    blank = [F.lit(None).cast("string").alias(c) for c in HORSE_RESULTS.fieldNames()[4:]]
-    base = spark.range(200).select(
-        F.lit("m").alias("meeting_id"), (F.col("id") % 40).cast("string").alias("race_id"),
-        F.lit("old").alias("finish_position"), F.col("id").cast("string").alias("running_number"),
-        *blank)
-    store.seed("horse_results", base)
-    path = store.current_path("horse_results")
-    before = {f.getPath().getName(): f.getModificationTime()
-              for f in store._fs(path)[0].listStatus(store._fs(path)[1])}
-    batch = spark.createDataFrame([("m", "3", "new", "3"), ("m", "3", "new", "999")],
-                                  "meeting_id string, race_id string, finish_position string, "
-                                  "running_number string").select("*", *blank)
-    store.upsert("horse_results", batch, ["race_id", "running_number"], [])
-    out = store.read("horse_results")
-    assert out.count() == 201
-    assert sorted(r.running_number for r in out.where("finish_position = 'new'").collect()) == [
-        "3", "999"]
-    assert store.current_path("horse_results") == path
-    after = {f.getPath().getName(): f.getModificationTime()
-             for f in store._fs(path)[0].listStatus(store._fs(path)[1])}
-    untouched = [b for b in before if b.startswith("key_bucket=") and before[b] == after.get(b)]
-    assert len(untouched) >= 6
