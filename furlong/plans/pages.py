@@ -206,10 +206,10 @@ def form_with_presence(parsed: DataFrame) -> DataFrame:
 def form_from(parsed: DataFrame, compat: bool = False) -> DataFrame:
     """One row per unscratched form block with grid and spans pivoted.
 
-    With ``compat`` the scraper's accidental behaviour is reproduced: a block
-    without a sire-statistic or flucs span takes the previous block's value
-    in the race, and the sire's 'Wet' percentage replaces the runner's own
-    'Wet' record.
+    With ``compat`` two legacy loading behaviours are kept, for comparison
+    with runner tables loaded that way: a block without a sire-statistic or
+    flucs span takes the previous block's value in the race, and the sire's
+    'Wet' percentage replaces the runner's own 'Wet' record.
     """
     form = form_with_presence(parsed)
     if compat:

@@ -33,7 +33,7 @@ def transform_horse_results(runners: DataFrame, keep: tuple[str, ...] = (),
     record texts and the last-starts text.
 
     With ``compat`` a runner without a running number is flagged as an
-    emergency runner, as the scraper's cleaner did.
+    emergency runner (a legacy behaviour kept for comparisons).
     """
     if keep:
         runners = runners.withColumn("_keep", F.struct(*keep)).drop(*keep)
