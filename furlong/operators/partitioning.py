@@ -18,7 +18,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     counting the partitions of a plan that already shuffles would make Spark
     run that shuffle early, and such a plan has its parallelism set anyway.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) keep the scan as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target, *keys)
