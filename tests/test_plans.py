@@ -59,3 +59,15 @@ def test_filters_reach_the_scan(spark, sf001):
     runners = read_table(spark, sf001, "horse_results")
     plan = physical(runners.where(F.col("race_id") == "x").select("name"))
     assert "PushedFilters: [IsNotNull(race_id), EqualTo(race_id,x)]" in plan
+
+
+def test_small_batch_upsert_never_shuffles_the_stored_table(spark, sf001):
+    from furlong.operators.keyed import upsert_replace
+    stored = read_table(spark, sf001, "horse_results")
+    batch = stored.limit(5)
+    plan = physical(upsert_replace(stored, batch, ["race_id", "running_number"], []))
+    anti = plan.index("BroadcastHashJoin")
+    assert "LeftAnti" in plan[anti:anti + 200]
+    # The stored scan feeds the anti join directly: no exchange between them.
+    stored_side = plan[anti:].split("BroadcastExchange")[0]
+    assert "FileScan parquet" in stored_side and "Exchange" not in stored_side
