@@ -116,8 +116,13 @@ class TableStore:
         self.append(table, new_rows(self.read(table), batch, keys, order))
 
     def upsert(self, table: str, batch: DataFrame, keys: list[str], order: list[str]) -> None:
-        """Replaces, per key, the stored row with the batch's last row (next snapshot)."""
-        self.replace(table, upsert_replace(self.read(table), batch, keys, order))
+        """Replaces, per key, the stored row with the batch's last row (next snapshot).
+
+        The stored table is spread over all cores when it sits in few files, so
+        the filtering and the snapshot write are not left to one or two tasks.
+        """
+        stored = spread(self.read(table), *keys)
+        self.replace(table, upsert_replace(stored, batch, keys, order))
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Writes ``df`` as the table's next snapshot; it becomes current on commit."""
