@@ -94,3 +94,29 @@ def test_parsers_match_plain_rules(spark, values):
                     *py_record(v), *py_last10(v)]
         for got, want in zip(r, expected):
             assert _close(got, want), (v, list(r), expected)
+
+
+# Fragments of event-class texts, combined at random; made up for the test.
+FRAGMENTS = ["3YO+", "2 & 3-Y-O", "4&5YO", "3,4 & 5yo", "Fillies & Mares", "Mares", "C&G",
+             "Colts, Horses & Geldings", "c,g&e", "E&G", "BM70", "Benchmark 84", "bm64+",
+             "Rst. 64", "Rest 58", "0 - 58", "RTG75+", "Class 1", "class b", "Group 1", "LR",
+             "Listed", "Open", "Maiden", "Restricted", "Trophy Race(2)", "Open Trophy Race",
+             "Handicap", "Weight For Age", "WFA", "SW + P", "SW", "Set Weights", "Quality",
+             "Hurdle", "Steeple", "Special Conditions", "Highweight", "Benchmark NT", "sweep",
+             "Plate", "", "  "]
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=5).map(" ".join),
+                min_size=1, max_size=30))
+def test_event_class_tokens_match_python_re(spark, texts):
+    from furlong.functions import events
+
+    df = spark.createDataFrame([(t,) for t in texts], "event_class string")
+    rows = df.select(*[events.token("event_class", p) for p in events.DIMENSIONS.values()]
+                     ).collect()
+    for text, row in zip(texts, rows):
+        for got, patterns in zip(row, events.DIMENSIONS.values()):
+            m = re.search("(" + "|".join(patterns) + ")", text.lower())
+            want = re.sub(r"\s+", "", m.group(0).upper()) if m else "OPEN"
+            assert got == want, (text, got, want)
