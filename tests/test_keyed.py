@@ -53,3 +53,24 @@ def test_store_append_replace_and_reload(spark):
     store.replace("meetings", store.read("meetings").limit(1))
     assert store.read("meetings").count() == 1
     assert store.current_path("meetings").endswith("v=1")
+
+
+def test_store_declares_tables_once_and_inserts_only_new_keys(spark):
+    from furlong.schemas import RACE_DETAILS
+
+    store = TableStore(spark, fresh_folder(spark, "test-store-keys"))
+    store.create_raw_tables()
+    store.create_raw_tables()
+    assert {t: store.read(t).count() for t in ("meetings", "races", "race_details",
+                                               "horse_results", "rejects")} == dict.fromkeys(
+        ("meetings", "races", "race_details", "horse_results", "rejects"), 0)
+    cols = RACE_DETAILS.fieldNames()
+    stored = spark.createDataFrame([("r1", *["old"] * 7)], RACE_DETAILS)
+    store.append("race_details", stored)
+    batch = spark.createDataFrame(
+        [("r1", *["new"] * 7, 1), ("r2", *["b"] * 7, 2), ("r2", *["a"] * 7, 1)],
+        ", ".join(f"{c} string" for c in cols) + ", load_seq bigint")
+    for _ in range(2):
+        store.insert_if_absent("race_details", batch, ["race_id"], ["load_seq"])
+    got = sorted((r.race_id, r.total_prize) for r in store.read("race_details").collect())
+    assert got == [("r1", "old"), ("r2", "a")]
