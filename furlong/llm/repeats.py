@@ -33,6 +33,7 @@ from furlong.session import ship_package
 #: Units that a shard indexes at a time; three ranks below this fit into one 64-bit key.
 INDEX_UNITS = 1 << 20
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for a missing doc_id.
 NO_ID = -(1 << 63)
 
@@ -56,7 +57,10 @@ class Units:
 
 
 def anchor_runs(hashes: np.ndarray, sizes: np.ndarray, window: int, piece: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share an anchor: text number, first window, windows and the anchor's hash."""
+    """Runs of windows that share an anchor: text number, place and the anchor's hash.
+
+    A place holds the run's first window, how far on the anchor stands, and the number of windows.
+    """
     reach = window - piece + 1
     ends = np.cumsum(sizes)
     found = []
@@ -76,47 +80,48 @@ def anchor_runs(hashes: np.ndarray, sizes: np.ndarray, window: int, piece: int)
         if len(start):
             new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (text[1:] != text[:-1])]))
             count = np.diff(np.append(new, len(start)))
-            found.append((text[new], start[new] - (ends - sizes)[text[new]], count, part[at[new]]))
+            first = start[new] - (ends - sizes)[text[new]]
+            found.append((text[new], first << 24 | at[new] + begin - start[new] << 12 | count, part[at[new]]))
     if not found:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.uint64))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _anchors(rows: DataFrame, units: Units) -> DataFrame:
-    """``anchor, id, place, times`` for every run; place is its first window, shifted, plus its windows.
+    """``meets, id, place, times`` for every run.
 
-    An anchor's first run in a batch carries how often the batch has it, the others 0.
+    An anchor's first run in a batch carries how often the batch has it, and meets
+    those of other batches. The others know already that there are more; they carry
+    0 and are dealt out evenly.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for part, texts in text_slices(batch):
-                text, first, count, anchor = anchor_runs(*units.hashes(texts), units.window, units.piece)
-                parts.append((part.column("id").to_numpy()[text], first << 20 | count, anchor.view(np.int64)))
+                text, place, anchor = anchor_runs(*units.hashes(texts), units.window, units.piece)
+                parts.append((part.column("id").to_numpy()[text], place, anchor))
             if not parts:
                 continue
-            ids, place, anchor = map(np.concatenate, zip(*parts, strict=True))
-            times = np.zeros(len(anchor), np.int64)
-            _, at, counts = np.unique(anchor, return_index=True, return_counts=True)
+            ids, place, meets = map(np.concatenate, zip(*parts, strict=True))
+            times = np.zeros(len(meets), np.int64)
+            _, at, counts = np.unique(meets, return_index=True, return_counts=True)
             times[at] = counts
+            others = times == 0
+            meets[others] = (ids[others].astype(np.uint64) ^ place[others].astype(np.uint64) << np.uint64(20)) * _ODD
+            meets = meets.view(np.int64)
             for i in range(0, len(ids), 100_000):
                 s = slice(i, i + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(x[s]) for x in (anchor, ids, place, times)],
-                                                 ["anchor", "id", "place", "times"])
+                yield pa.RecordBatch.from_arrays([pa.array(x[s]) for x in (meets, ids, place, times)],
+                                                 ["meets", "id", "place", "times"])
 
-    return rows.select("id", "text").mapInArrow(scan, "anchor long, id long, place long, times long")
+    return rows.select("id", "text").mapInArrow(scan, "meets long, id long, place long, times long")
 
 
 def _repeated(anchors: DataFrame) -> DataFrame:
-    """The runs whose anchor occurs again, as one list per document.
-
-    The first run in a batch meets those of other batches to learn whether there are
-    any. The batch's others know already, so they are dealt out evenly.
-    """
-    meets = F.when(F.col("times") == 0, F.xxhash64("id", "place")).otherwise(F.col("anchor"))
-    known = anchors.withColumn("total", F.sum("times").over(Window.partitionBy(meets)))
-    return known.filter("times = 0 OR total > 1").groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("runs"))
+    """The places of the runs whose anchor occurs again, as one list per document."""
+    known = anchors.withColumn("total", F.sum("times").over(Window.partitionBy("meets")))
+    return known.filter("times = 0 OR total > 1").groupBy("id").agg(F.collect_list("place").alias("runs"))
 
 
 def _passages(rows: DataFrame, units: Units) -> DataFrame:
@@ -125,23 +130,35 @@ def _passages(rows: DataFrame, units: Units) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pc.sort_indices(batch, [("id", "ascending"), ("mark", "ascending")]))
-            seen: dict[bytes, tuple] = {}
+            seen: set[tuple[int, bytes]] = set()
             last = None
             for part, texts in text_slices(batch):
+                hashes, sizes = units.hashes(texts)
                 out = []
-                for text, i, mark, runs in zip(texts, *(part.column(c).to_pylist() for c in ("id", "mark")),
-                                               part.column("runs"), strict=True):
+                for text, begin, size, i, mark, runs in zip(
+                        texts, (np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), part.column("id").to_pylist(),
+                        part.column("mark").to_pylist(), part.column("runs"), strict=True):
                     if (i, mark) == last:
                         continue  # a repeated row
-                    last = i, mark
-                    # rows that share an id also share their runs, of which each row cuts all
-                    found = sorted(set(zip(*(runs.values.field(c).to_pylist() for c in ("place", "anchor")), strict=True)))
-                    spans = [(at >> 20, (at >> 20) + (at & 0xFFFFF) + units.window - 1) for at, _ in found]
-                    for (_, anchor), (a, b), passage in zip(found, spans, units.cut(text, spans), strict=True):
-                        if seen.setdefault(passage, (i, mark, a)) == (i, mark, a):
+                    last, settled = (i, mark), [0, 0]
+                    places = np.unique(runs.values.to_numpy())
+                    first, stop = places >> 24, (places >> 24) + (places & 0xFFF) + units.window - 1
+                    if stop.max() > size:  # a row with the same id has the longer text
+                        places, first, stop = places[stop <= size], first[stop <= size], stop[stop <= size]
+                    anchors = hashes[begin + first + (places >> 12 & 0xFFF)].view(np.int64).tolist()
+                    spans = list(zip(first.tolist(), stop.tolist(), strict=True))
+                    for anchor, (a, b), passage in zip(anchors, spans, units.cut(text, spans), strict=True):
+                        if (anchor, passage) not in seen:
+                            seen.add((anchor, passage))
                             out.append((anchor, i, mark, a, b, passage))
+                        elif a <= settled[1]:
+                            settled[1] = b
                         else:
-                            out.append((hash((i, a)), i, mark, a, b, None))
+                            if settled[1]:
+                                out.append((hash((i, a)), i, mark, *settled, None))
+                            settled = [a, b]
+                    if settled[1]:
+                        out.append((hash((i, 0)), i, mark, *settled, None))
                 if out:
                     kinds = [pa.int64()] * 5 + [pa.binary()]
                     yield pa.RecordBatch.from_arrays(

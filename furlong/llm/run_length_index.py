@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from furlong.llm.repeats import Units, drop_ranges, later_windows, repeated_ranges, suffix_order
 
-_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
-#: Bytes of an anchor: 4 words of 8.
-PIECE = 32
+_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+#: Bytes of an anchor: 3 words of 8.
+PIECE = 24
 
 
 def byte_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -26,7 +26,7 @@ def byte_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     eight = np.ndarray(len(line) - 7, "<u8", line, strides=(1,)).copy()
     n = len(line) - PIECE
     out = eight[:n] * _ODD[0]
-    for i in (1, 2, 3):
+    for i in (1, 2):
         out += eight[8 * i:8 * i + n] * _ODD[i]
         out ^= out >> np.uint64(31)
     return out * _ODD[0], np.array([len(t) for t in texts])

@@ -68,3 +68,16 @@ def test_words_match_brute_force(spark, seed):
 def test_empty_table(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_bytes(df).count() == 0 and drop_repeated_words(df).count() == 0
+
+
+def test_texts_larger_than_a_slice(spark):
+    """Several megabytes of invented words, so that batches are worked on in parts."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(5000)]
+    shared = " ".join(rng.choices(words, k=400))
+    rows = [(i, " ".join([*rng.choices(words, k=4000), shared, *rng.choices(words, k=20)])) for i in range(80)]
+    df = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA).coalesce(2)
+    assert {(r.doc_id, r.n_removed) for r in drop_repeated_words(df, 20).collect()} == {(i, 400 * (i > 0)) for i in range(80)}
+    size = len(shared) + 2  # with the spaces around it
+    assert {(r.doc_id, r.n_removed) for r in drop_repeated_bytes(df, 100).collect()} >= {(0, 0)}
+    assert all(size <= r.n_removed <= size + 8 for r in drop_repeated_bytes(df, 100).collect() if r.doc_id)
