@@ -88,7 +88,7 @@ def replay_merges(words: list[bytes], byte_ids: np.ndarray, pairs: PairRanks) ->
     token = byte_ids[np.frombuffer(b"".join(words), np.uint8)].astype(np.int32)
     n = len(token)
     word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-    right, left = np.arange(1, n + 1), np.arange(-1, n - 1)
+    right, left = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
     ends = np.cumsum(sizes[sizes > 0])
     right[ends - 1], left[ends - sizes[sizes > 0]] = -1, -1
     standing = np.full(n, NO_PAIR, np.int32)  # the rank of the pair that begins here
@@ -152,7 +152,7 @@ class Numbered(dict):
 class BpeEncoder:
     """Encodes texts, remembering the ids of the words it has met."""
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 400_000
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         import regex
@@ -203,7 +203,7 @@ def encode_documents(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BpeEncoder(path, pattern)
         for batch in batches:  # the larger a slice, the fewer words are new to the next
-            for part, texts in text_slices(batch, limit=32 << 20):
+            for part, texts in text_slices(batch, limit=8 << 20):
                 ids = list(encoder.encode(texts))
                 counts = np.array([len(i) for i in ids])
                 data = binary_array(np.concatenate(ids).tobytes(), np.concatenate([[0], np.cumsum(counts)]) * 4)
