@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours is no bottleneck. Each round is written to the checkpoint folder.
     """
     work_root(edges.sparkSession)
-    edges = edges.select("a", "b").filter("a <> b").distinct()
+    edges = edges.select("a", "b").filter("a <> b").distinct().checkpoint()
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
