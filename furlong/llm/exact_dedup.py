@@ -71,8 +71,8 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for every distinct text, the one with the largest doc_id, all columns kept."""
-    groups = text_groups(docs).select("keep_id", F.col("digest").alias("kept_digest"))
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"),
+    # structs that hold a null are equal, and so the join and the last step share one shuffle
+    groups = text_groups(docs).select(F.struct(F.col("keep_id").alias("doc_id")).alias("id"), "digest")
+    rows = docs.select(F.struct("*").alias("document"), F.struct("doc_id").alias("id"),
                        sha256(F.coalesce(F.col("text"), F.lit(""))).alias("digest"))
-    same = (F.col("id").eqNullSafe(F.col("keep_id"))) & (F.col("digest") == F.col("kept_digest"))
-    return rows.join(groups, same).dropDuplicates(["id", "digest"]).select("document.*")
+    return rows.join(groups, ["id", "digest"]).dropDuplicates(["id", "digest"]).select("document.*")

@@ -116,7 +116,7 @@ def choose_cuts(position: np.ndarray, penalty: np.ndarray, length: int) -> list[
     for j, at in enumerate(places):
         while queue[0][1] < at - length:
             queue.popleft()
-        value, _, before[j] = queue[0]
+        value, _, before[j] = queue[0] if j < last else min(queue, key=lambda c: c[0] - c[1])
         if j < last:
             value += length + costs[j]  # best(j) + position(j)
             while queue and queue[-1][0] >= value:

@@ -151,7 +151,7 @@ def drop_simhash_duplicates(docs: DataFrame, words: int = 3, threshold: int = 2)
     """
     kept = (simhash_duplicates(docs, words, threshold)
             .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy(F.col("doc_id").alias("kept_id")).agg(F.count(F.lit(1))).select("kept_id"))
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"))
-    return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id"))).dropDuplicates(["id"])
-            .select("document.*"))
+            .select(F.struct("doc_id").alias("id")).distinct())
+    # structs that hold a null are equal, and so the join and the last step share one shuffle
+    rows = docs.select(F.struct("*").alias("document"), F.struct("doc_id").alias("id"))
+    return rows.join(kept, "id").dropDuplicates(["id"]).select("document.*")
