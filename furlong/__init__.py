@@ -1,4 +1,4 @@
-"""furlong: horse-racing data loading and cleaning as Spark DataFrame jobs.
+"""furlong: racing data loading and cleaning as Spark DataFrame jobs.
 
 Landed feed payloads (JSON) and race pages (HTML) are checked, flattened and
 loaded into four keyed raw tables, and the raw tables are cleaned into typed

@@ -17,12 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Batches with at most this many distinct keys are broadcast when matched
-# against a stored table, so the stored side is filtered in place rather than
-# shuffled. Keys are short ids (tens of bytes), so the broadcast stays within
-# a few tens of MB; larger batches (a backfill) fall back to a shuffled join.
-BROADCAST_KEY_LIMIT = 250_000
-
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   pick) -> DataFrame:
@@ -56,27 +50,13 @@ def last_per_key(df: DataFrame, keys: Sequence[str],
     return _pick_per_key(df, keys, order, F.max_by)
 
 
-def has_at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows; reads no more than n + 1 of them."""
-    return df.limit(n + 1).count() <= n
-
-
-def _match_stored(stored_keys: DataFrame, batch_keys: DataFrame, keys: Sequence[str],
-                  how: str, broadcast_limit: int) -> DataFrame:
-    """Joins stored keys to batch keys, broadcasting the batch when it is small."""
-    if has_at_most(batch_keys, broadcast_limit):
-        return stored_keys.join(F.broadcast(batch_keys), list(keys), how)
-    return stored_keys.join(batch_keys, list(keys), how)
-
-
 def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
-             order: Sequence[str | Column],
-             broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+             order: Sequence[str | Column]) -> DataFrame:
     """Rows of ``batch`` to append so that stored rows win and, within the batch,
     the first row per key wins. Rows with a NULL key are never added.
 
-    The stored table is only semi-joined to the batch keys (broadcast when the
-    batch is small), so it is read once and never shuffled in full.
+    Only the stored table's keys are matched with the batch; Spark picks the join
+    by the sizes it measures.
     """
     keys = list(keys)
     not_null = F.lit(True)
@@ -84,21 +64,17 @@ def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
         not_null = not_null & F.col(k).isNotNull()
     first = first_per_key(batch.where(not_null), keys, order)
     batch_keys = first.select(*keys)
-    already = _match_stored(stored.select(*keys), batch_keys, keys, "left_semi",
-                            broadcast_limit)
+    already = stored.select(*keys).join(batch_keys, keys, "left_semi")
     return first.join(already, keys, "left_anti")
 
 
 def upsert_replace(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
-                   order: Sequence[str | Column],
-                   broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                   order: Sequence[str | Column]) -> DataFrame:
     """The table after replacing, per key, the stored row with the batch's last row.
 
-    Stored keys absent from the batch stay as they are. The batch keys are
-    broadcast to the scan of the stored table when they are few enough. With
-    an empty ``order`` the batch must already hold one row per key.
+    Stored keys absent from the batch stay as they are. With an empty ``order`` the batch must already hold one row per key.
     """
     keys = list(keys)
     latest = last_per_key(batch, keys, order) if order else batch
-    kept = _match_stored(stored, latest.select(*keys), keys, "left_anti", broadcast_limit)
+    kept = stored.join(latest.select(*keys), keys, "left_anti")
     return kept.unionByName(latest.select(*stored.columns))

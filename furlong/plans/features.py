@@ -19,7 +19,8 @@ def runner_feature_table(runners: DataFrame, races: DataFrame, details: DataFram
     put a meeting holding a large share of the runner rows into one task;
     race_id has at most a few dozen runners. Race and meeting columns whose
     names clash with runner columns get a ``race_`` or ``meeting_`` prefix.
-    Runners whose race or meeting is not stored keep NULLs there.
+    Runners whose race is not stored get the meeting that their own rows name;
+    what isn't stored at all stays NULL.
     """
     run = transform_horse_results(runners)
     race = transform_races(races, details)
@@ -30,9 +31,12 @@ def runner_feature_table(runners: DataFrame, races: DataFrame, details: DataFram
     taken |= {c if c not in taken else f"race_{c}" for c in race.columns}
     meet_cols = [F.col(c).alias(c if c not in taken else f"meeting_{c}")
                  for c in meet.columns if c != "meeting_id"]
+    meet_side = meet.select(F.col("meeting_id").alias("_race_meeting_id"), *meet_cols)
     race_side = race.select(
         "race_id", F.col("meeting_id").alias("_race_meeting_id"), *race_cols).join(
-        meet.select(F.col("meeting_id").alias("_race_meeting_id"), *meet_cols)
-        .dropDuplicates(["_race_meeting_id"]),
-        "_race_meeting_id", "left").drop("_race_meeting_id").dropDuplicates(["race_id"])
-    return run.join(race_side, "race_id", "left")
+        meet_side, "_race_meeting_id", "left")
+    # one row per race that only runners know, so that no meeting gathers its runners in one task
+    unstored = (run.groupBy("race_id").agg(F.min("meeting_id").alias("_race_meeting_id"))
+                .join(race, "race_id", "left_anti").join(meet_side, "_race_meeting_id"))
+    sides = race_side.unionByName(unstored, allowMissingColumns=True).drop("_race_meeting_id")
+    return run.join(sides, "race_id", "left")

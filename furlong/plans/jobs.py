@@ -17,7 +17,6 @@ from furlong.plans import meetings as meeting_plan
 from furlong.plans import pages as page_plan
 from furlong.plans import races as race_plan
 from furlong.plans import runners as runner_plan
-from furlong.operators.partitioning import spread
 from furlong.session import fresh_folder, ship_package
 from furlong.sources.calendar import DEFAULT_END, DEFAULT_START
 from furlong.sources.pages import parse_used_pages
@@ -227,7 +226,7 @@ def missing_value_profile(spark, root):
 def runner_feature_table(spark, root):
     """Clean runners joined with their clean race and meeting."""
     from furlong.plans.features import runner_feature_table as build
-    return build(_runners_spread(spark, root), _t(spark, root, "races"),
+    return build(_runners(spark, root), _t(spark, root, "races"),
                  _t(spark, root, "race_details"), _t(spark, root, "meetings"))
 
 
@@ -307,14 +306,9 @@ def _runners(spark, root):
     return _t(spark, root, "horse_results")
 
 
-def _runners_spread(spark, root):
-    """Stored runners spread over all cores, for the parse-heavy runner jobs."""
-    return spread(_runners(spark, root), "race_id")
-
-
 def transform_horse_results(spark, root):
     """The clean 151-column runner feature table."""
-    return runner_plan.transform_horse_results(_runners_spread(spark, root))
+    return runner_plan.transform_horse_results(_runners(spark, root))
 
 
 def runner_finish_position(spark, root):
@@ -384,7 +378,7 @@ def runner_clean_text(spark, root):
 
 def runner_career_records(spark, root):
     """Each runner's 25 record texts as counts, one row per record."""
-    return runner_plan.runner_career_records(_runners_spread(spark, root))
+    return runner_plan.runner_career_records(_runners(spark, root))
 
 
 def horse_career_summary(spark, root):

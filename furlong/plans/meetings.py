@@ -64,7 +64,7 @@ def meeting_load_summary(races: DataFrame, runners: DataFrame) -> DataFrame:
         F.coalesce("n_races", zero).alias("n_races"),
         F.coalesce("n_result_races", zero).alias("n_result_races"),
         F.coalesce("n_runners", zero).alias("n_runners"),
-        (F.coalesce("n_runners", zero) / total).alias("share"),
+        F.try_divide(F.coalesce("n_runners", zero), total).alias("share"),
     )
 
 

@@ -119,7 +119,7 @@ _EVENT = T.StructType([
     T.StructField("slug", S),
     T.StructField("eventNumber", S),
     T.StructField("name", S),
-    T.StructField("distance", T.IntegerType()),
+    T.StructField("distance", T.DoubleType()),  # whole numbers, at times written 1200.0
     T.StructField("eventClass", S),
     T.StructField("groupType", S),
     T.StructField("trackType", S),
@@ -131,7 +131,7 @@ _EVENT = T.StructType([
         T.StructField("surface", S),
     ])),
     T.StructField("isAbandoned", T.BooleanType()),
-    T.StructField("placeWinners", T.IntegerType()),
+    T.StructField("placeWinners", T.DoubleType()),
 ])
 
 _MEETING = T.StructType([

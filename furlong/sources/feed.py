@@ -41,6 +41,17 @@ def _body(payload: Column) -> Column:
     return F.when(payload.isNull() | payload.rlike(r"^\s*$"), F.lit("{}")).otherwise(payload)
 
 
+def _is_object(body: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    Spark's reader stops after the first value and takes single quotes; as the
+    only element of an array, and with strict quotes, neither passes.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    strict = F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(alone & strict & F.json_object_keys(body).isNotNull(), F.lit(False))
+
+
 def read_feed(feed: DataFrame) -> DataFrame:
     """Decodes every payload: ``load_seq, feed_date, is_object, doc``.
 
@@ -51,7 +62,7 @@ def read_feed(feed: DataFrame) -> DataFrame:
     body = _body(F.col("payload"))
     return feed.select(
         "load_seq", "feed_date",
-        F.json_object_keys(body).isNotNull().alias("is_object"),
+        _is_object(body).alias("is_object"),
         F.from_json(body, FEED_DOCUMENT).alias("doc"),
     )
 
@@ -151,7 +162,7 @@ def flatten_races(meetings: DataFrame) -> DataFrame:
         e["slug"].alias("slug"),
         e["eventNumber"].alias("event_number"),
         e["name"].alias("name"),
-        e["distance"].alias("distance"),
+        e["distance"].cast("int").alias("distance"),
         e["eventClass"].alias("event_class"),
         e["groupType"].alias("group_type"),
         e["trackType"].alias("track_type"),
@@ -161,5 +172,5 @@ def flatten_races(meetings: DataFrame) -> DataFrame:
         e["trackCondition"]["rating"].alias("track_condition_rating"),
         e["trackCondition"]["surface"].alias("track_condition_surface"),
         e["isAbandoned"].alias("is_abandoned"),
-        e["placeWinners"].alias("place_winners"),
+        e["placeWinners"].cast("int").alias("place_winners"),
     )

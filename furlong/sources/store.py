@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from furlong import schemas
 from furlong.operators.keyed import new_rows, upsert_replace
-from furlong.operators.partitioning import spread
 
 
 class TableStore:
@@ -87,14 +86,11 @@ class TableStore:
     def seed(self, table: str, df: DataFrame, log: bool = False) -> None:
         """Initial load of an existing export; does nothing once the table exists.
 
-        ``df`` is a table as read (an export stored in few large files is
-        written back by one task per core). With ``log`` the seeded rows also
-        open the table's change log.
+        With ``log`` the seeded rows also open the table's change log.
         """
         if not self.exists(table):
-            keys = schemas.TABLE_KEYS.get(table, [])
             rows = df.select(*self.schemas[table].fieldNames())
-            self._write_version(table, spread(rows, *keys))
+            self._write_version(table, rows)
             if log:
                 self.log_changes(table, self.read(table))
 
@@ -116,13 +112,8 @@ class TableStore:
         self.append(table, new_rows(self.read(table), batch, keys, order))
 
     def upsert(self, table: str, batch: DataFrame, keys: list[str], order: list[str]) -> None:
-        """Replaces, per key, the stored row with the batch's last row (next snapshot).
-
-        The stored table is spread over all cores when it sits in few files, so
-        the filtering and the snapshot write are not left to one or two tasks.
-        """
-        stored = spread(self.read(table), *keys)
-        self.replace(table, upsert_replace(stored, batch, keys, order))
+        """Replaces, per key, the stored row with the batch's last row (next snapshot)."""
+        self.replace(table, upsert_replace(self.read(table), batch, keys, order))
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Writes ``df`` as the table's next snapshot; it becomes current on commit."""

@@ -24,8 +24,6 @@ def test_new_rows_keeps_stored_and_skips_null_keys(spark):
         "key string, seq int, value string")
     got = sorted(tuple(r) for r in new_rows(stored, batch, ["key"], ["seq"]).collect())
     assert got == [("b", 1, "b1")]
-    big = new_rows(stored, batch, ["key"], ["seq"], broadcast_limit=0)
-    assert sorted(tuple(r) for r in big.collect()) == got
 
 
 def test_upsert_replaces_whole_rows(spark):
