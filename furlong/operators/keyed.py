@@ -1,4 +1,4 @@
-"""Keyed loads: first row per key, last row per key, insert-if-absent and upsert.
+"""Keyed loads: first row per key, last row per key and insert-if-absent.
 
 The stored tables keep a key unique the way a primary key would: loads into
 ``meetings``, ``races`` and ``race_details`` keep the stored row and, within a
@@ -66,15 +66,3 @@ def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
     batch_keys = first.select(*keys)
     already = stored.select(*keys).join(batch_keys, keys, "left_semi")
     return first.join(already, keys, "left_anti")
-
-
-def upsert_replace(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
-                   order: Sequence[str | Column]) -> DataFrame:
-    """The table after replacing, per key, the stored row with the batch's last row.
-
-    Stored keys absent from the batch stay as they are. With an empty ``order`` the batch must already hold one row per key.
-    """
-    keys = list(keys)
-    latest = last_per_key(batch, keys, order) if order else batch
-    kept = stored.join(latest.select(*keys), keys, "left_anti")
-    return kept.unionByName(latest.select(*stored.columns))

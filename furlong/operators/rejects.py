@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.operators.keyed import new_rows
 from furlong.schemas import REJECTS
 
 
@@ -27,10 +26,6 @@ def as_rejects(df: DataFrame, stage: str, *, load_seq: Column | None = None,
     reject_id = F.concat_ws(
         "|", "stage", F.coalesce(F.col("load_seq").cast("string"), F.lit("")),
         F.coalesce("race_id", F.lit("")), "reason",
-        F.coalesce(F.col("item_ordinal").cast("string"), F.lit("")))
+        F.coalesce(F.col("item_ordinal").cast("string"), F.lit("")),
+        F.coalesce(F.array_join("detail", ","), F.lit("")))
     return shaped.select(reject_id.alias("reject_id"), *shaped.columns)
-
-
-def new_rejects(stored: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Rejects not yet recorded, so re-running a load adds none twice."""
-    return new_rows(stored, rejects, ["reject_id"], ["reject_id"])

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.operators.keyed import first_per_key, new_rows
-from furlong.operators.rejects import as_rejects, new_rejects
+from furlong.operators.keyed import first_per_key
+from furlong.operators.rejects import as_rejects
 from furlong.session import work_root
 from furlong.sources.calendar import DEFAULT_END, DEFAULT_START, date_spine
 from furlong.sources.feed import (DEFAULT_GROUP, GROUP_MISSING, MEETING_COLUMNS, OK,
@@ -61,18 +61,6 @@ def feed_rejects(classified: DataFrame) -> DataFrame:
     return payloads.unionByName(no_meeting_id).unionByName(no_race_id)
 
 
-def new_meetings(stored: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Flattened meetings whose id is not stored yet, first row per id."""
-    batch = meetings.select(*MEETING_ORDER, *MEETING_COLUMNS)
-    return new_rows(stored, batch, ["meeting_id"], MEETING_ORDER).select(*MEETING_COLUMNS)
-
-
-def new_races(stored: DataFrame, races: DataFrame) -> DataFrame:
-    """Flattened races whose id is not stored yet, first row per id."""
-    batch = races.select(*RACE_ORDER, *RACE_COLUMNS)
-    return new_rows(stored, batch, ["race_id"], RACE_ORDER).select(*RACE_COLUMNS)
-
-
 def ingest_feed(spark: SparkSession, feed: DataFrame, store: TableStore,
                 group: str = DEFAULT_GROUP) -> dict[str, DataFrame]:
     """Loads a batch of landed payloads into ``store``.
@@ -88,14 +76,14 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, store: TableStore,
     meetings = flatten_meetings(classified)
     races = flatten_races(meetings)
 
-    store.append("meetings", new_meetings(store.read("meetings"), meetings))
-    store.append("races", new_races(store.read("races"), races))
+    store.insert_if_absent("meetings", meetings, MEETING_ORDER)
+    store.insert_if_absent("races", races, RACE_ORDER)
     rejects = feed_rejects(classified)
     shaped = as_rejects(
         rejects, "feed", load_seq=F.col("load_seq"), feed_date=F.col("feed_date"),
         reason=F.col("reason"), item_ordinal=F.col("item_ordinal"),
         detail=F.col("groups_seen"))
-    store.append("rejects", new_rejects(store.read("rejects"), shaped))
+    store.insert_if_absent("rejects", shaped, ["reject_id"])
     return {"meetings": store.read("meetings"), "races": store.read("races"),
             "rejects": store.read("rejects")}
 

@@ -3,8 +3,8 @@
 ``root`` is a folder holding the landing tables (``feed_payloads``,
 ``race_pages``) and the stored raw tables (``meetings``, ``races``,
 ``race_details``, ``horse_results``) as ``<name>.parquet``. Jobs that load data
-never write under ``root``: they copy the stored tables once into a new store
-in the session's shared work folder and load into that copy.
+never write under ``root``: they keep their changes in a new store in the
+session's shared work folder.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from furlong.session import fresh_folder, ship_package
 from furlong.sources.calendar import DEFAULT_END, DEFAULT_START
 from furlong.sources.pages import parse_used_pages
 from furlong.sources.store import TableStore
-from furlong.sources.tables import read_table
+from furlong.sources.tables import read_table, stream_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,11 +29,8 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def new_store(spark: SparkSession, root: str, label: str, *tables: str) -> TableStore:
-    """A fresh store seeded with copies of the stored tables under ``root``."""
-    store = TableStore(spark, fresh_folder(spark, label))
-    for t in tables:
-        store.seed(t, _t(spark, root, t))
-    return store
+    """A fresh store over the stored tables under ``root``, which are read in place."""
+    return TableStore(spark, fresh_folder(spark, label), {t: _t(spark, root, t) for t in tables})
 
 
 def _parsed(spark: SparkSession, root: str, kinds=None) -> DataFrame:
@@ -60,13 +57,13 @@ def flatten_feed_races(spark, root):
 
 
 def ingest_feed(spark, root):
-    """Loads the landed feed into a copy of the stored tables; returns meetings after the load."""
+    """Loads the landed feed over the stored tables; returns meetings after the load."""
     store = new_store(spark, root, "ingest_feed", "meetings", "races")
     return feed_plan.ingest_feed(spark, _t(spark, root, "feed_payloads"), store)["meetings"]
 
 
 def ingest_feed_races(spark, root):
-    """Loads the landed feed into a copy of the stored tables; returns races after the load."""
+    """Loads the landed feed over the stored tables; returns races after the load."""
     store = new_store(spark, root, "ingest_feed", "meetings", "races")
     return feed_plan.ingest_feed(spark, _t(spark, root, "feed_payloads"), store)["races"]
 
@@ -111,8 +108,11 @@ def complete_page_sets(spark, root):
 
 
 def page_rejects(spark, root):
-    """Races skipped by the page load because a page is missing or failed."""
-    return page_plan.page_rejects(_t(spark, root, "race_pages"))
+    """Races that a page load skips because a page is missing or failed, recorded as rejects."""
+    rejects = page_plan.page_rejects(_t(spark, root, "race_pages"))
+    store = new_store(spark, root, "page_rejects")
+    store.insert_if_absent("rejects", page_plan.page_rejects_as_log(rejects), ["reject_id"])
+    return rejects
 
 
 def extract_race_details(spark, root):
@@ -140,30 +140,36 @@ def carry_forward_sire_stats(spark, root):
     return page_plan.carry_forward_sire_stats(_parsed(spark, root, ["form"]))
 
 
+def _runner_sources(spark, root):
+    """Results, overview and form rows; each page is parsed once, for its own kind."""
+    return (page_plan.results_from(_parsed(spark, root, ["results"])),
+            page_plan.overview_from(_parsed(spark, root, ["overview"])),
+            page_plan.form_from(_parsed(spark, root, ["form"])))
+
+
 def merge_runner_sources(spark, root):
     """The 59-column raw runner batch: results enriched by same-named overview and form rows."""
-    parsed = _parsed(spark, root)
+    results, overview, form = _runner_sources(spark, root)
+    complete = page_plan.complete_page_sets(_t(spark, root, "race_pages"))
     race_meetings = _t(spark, root, "races").select("race_id", "meeting_id")
     return page_plan.merge_runner_sources(
-        page_plan.results_from(parsed), page_plan.overview_from(parsed),
-        page_plan.form_from(parsed), race_meetings).drop("load_seq", "ordinal")
+        page_plan.of_complete_races(results, complete), overview, form,
+        race_meetings).drop("load_seq", "ordinal")
 
 
 def unmatched_runner_names(spark, root):
     """Result runners of complete races that no overview or form row enriches."""
-    parsed = _parsed(spark, root)
     return page_plan.unmatched_runner_names(
-        page_plan.results_from(parsed), page_plan.overview_from(parsed),
-        page_plan.form_from(parsed), page_plan.complete_page_sets(_t(spark, root, "race_pages")))
+        *_runner_sources(spark, root), page_plan.complete_page_sets(_t(spark, root, "race_pages")))
 
 
 def load_race_details(spark, root):
-    """Loads details of complete page sets into a copy of race_details, stored rows first."""
+    """race_details after loading the details of complete page sets, stored rows first."""
     store = new_store(spark, root, "load_race_details", "race_details")
     pages = _t(spark, root, "race_pages")
     details = page_plan.race_details_from(_parsed(spark, root, ["results"]))
-    store.append("race_details", page_plan.load_race_details(
-        store.read("race_details"), details, page_plan.complete_page_sets(pages)))
+    complete = page_plan.complete_page_sets(pages)
+    store.insert_if_absent("race_details", page_plan.of_complete_races(details, complete), ["load_seq"])
     return store.read("race_details")
 
 
@@ -431,23 +437,40 @@ def favourite_results(spark, root):
 
 
 def incremental_runner_transform(spark, root):
-    """Cleans the stored runners, loads the landed pages, then cleans only what changed.
+    """The clean runner table after a page load, with only the changed runners cleaned again.
 
-    The stored runner table opens the change log; the first run cleans it
-    whole. The page load then adds and replaces runner rows, and the second
-    run (resuming from the same checkpoint) cleans just those and merges them
-    into the clean runner table, which is returned.
+    The stored runners are cleaned once. The page load then adds and replaces
+    runner rows, and the incremental run cleans just those and merges them in.
     """
-    from furlong.streaming.runners import FEATURES, feature_store, start_runner_cleaning
-
-    folder = fresh_folder(spark, "incremental_runner_transform")
-    store = feature_store(spark, f"{folder}/store")
-    store.seed("race_details", _t(spark, root, "race_details"))
-    store.seed("horse_results", _t(spark, root, "horse_results"), log=True)
-    checkpoint = f"{folder}/checkpoint"
-    start_runner_cleaning(spark, store, checkpoint).awaitTermination()
+    from furlong.streaming.runners import FEATURES, KEY, clean_runners, start_runner_cleaning
+
+    store = new_store(spark, root, "incremental_runner_transform", "race_details", "horse_results")
+    clean = f"{store.root}/clean"
+    clean_runners(_t(spark, root, "horse_results")).write.parquet(clean)
+    store.add_table(FEATURES, spark.read.parquet(clean), KEY)
     race_meetings = _t(spark, root, "races").select("race_id", "meeting_id")
     page_plan.ingest_race_pages(spark, _t(spark, root, "race_pages"), store, race_meetings)
-    start_runner_cleaning(spark, store, checkpoint).awaitTermination()
+    start_runner_cleaning(spark, store, f"{store.root}/progress").awaitTermination()
     return store.read(FEATURES)
 
+
+def stream_feed_ingest(spark, root):
+    """Loads the landed feed as a stream; returns meetings after the load."""
+    from furlong.streaming.feed import start_feed_ingest
+
+    store = new_store(spark, root, "stream_feed_ingest", "meetings", "races")
+    start_feed_ingest(spark, stream_path(root, "feed_payloads"), store,
+                      f"{store.root}/progress").awaitTermination()
+    return store.read("meetings")
+
+
+def stream_race_pages_ingest(spark, root):
+    """Loads the landed pages as a stream; returns the stored runners after the load."""
+    from furlong.streaming.pages import start_page_ingest
+
+    store = new_store(spark, root, "stream_race_pages_ingest", "race_details", "horse_results")
+    race_meetings = _t(spark, root, "races").select("race_id", "meeting_id")
+    start_page_ingest(spark, stream_path(root, "race_pages"), store, f"{store.root}/progress",
+                      race_meetings=race_meetings).awaitTermination()
+    return store.read("horse_results")
+

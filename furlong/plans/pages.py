@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.functions.text import unicode_trim
-from furlong.operators.keyed import last_per_key, new_rows
-from furlong.operators.rejects import as_rejects, new_rejects
+from furlong.operators.keyed import last_per_key
+from furlong.operators.rejects import as_rejects
 from furlong.operators.windows import carry_forward
-from furlong.schemas import FORM_GRID_COLUMNS, HORSE_RESULTS_COLUMNS, RACE_DETAILS, SIRE_COLUMNS
+from furlong.schemas import FORM_GRID_COLUMNS, HORSE_RESULTS_COLUMNS, SIRE_COLUMNS
 from furlong.session import ship_package, work_root
 from furlong.sources.calendar import iso_date
 from furlong.sources.pages import FORM, OVERVIEW, PAGE_KINDS, RESULTS, parse_used_pages, used_pages
@@ -311,11 +311,9 @@ def race_page_keys(races: DataFrame, meetings: DataFrame, start, end, base: str
         "race_id", "meeting_id", "meeting_date", "page_slug", "k.kind", "k.url")
 
 
-def load_race_details(stored: DataFrame, details: DataFrame, complete: DataFrame) -> DataFrame:
-    """Details rows of complete races that race_details does not hold yet."""
-    ok = complete.where("complete").select("race_id")
-    batch = details.join(ok, "race_id", "left_semi")
-    return new_rows(stored, batch, ["race_id"], ["load_seq"]).select(*RACE_DETAILS.fieldNames())
+def of_complete_races(rows: DataFrame, complete: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose race has all its pages."""
+    return rows.join(complete.where("complete").select("race_id"), "race_id", "left_semi")
 
 
 def page_set_outputs(spark: SparkSession, pages: DataFrame,
@@ -353,19 +351,14 @@ def ingest_race_pages(spark: SparkSession, pages: DataFrame, store: TableStore,
                       compat: bool = False) -> dict[str, DataFrame]:
     """Loads the complete page sets of ``pages`` into ``store``.
 
-    Details are appended first-wins; runners replace stored rows last-wins
-    per (race_id, running_number), writing the next snapshot of
-    horse_results, and the replacing rows are appended to the runner change
-    log for incremental cleaning; incomplete races go to ``rejects`` and add
-    nothing.
+    Details are added first-wins; runners replace stored rows last-wins per
+    (race_id, running_number); incomplete races go to ``rejects`` and add
+    nothing. Only the batch's own rows are written.
     """
     out = page_set_outputs(spark, pages, race_meetings, compat)
-    store.insert_if_absent("race_details", out["details"], ["race_id"], ["load_seq"])
-    runners = out["runners"].select(*HORSE_RESULTS_COLUMNS)
-    store.upsert("horse_results", runners, ["race_id", "running_number"], [])
-    store.log_changes("horse_results", runners)
-    store.append("rejects", new_rejects(store.read("rejects"),
-                                        page_rejects_as_log(out["rejects"])))
+    store.insert_if_absent("race_details", out["details"], ["load_seq"])
+    store.upsert("horse_results", out["runners"])
+    store.insert_if_absent("rejects", page_rejects_as_log(out["rejects"]), ["reject_id"])
     return {"race_details": store.read("race_details"),
             "horse_results": store.read("horse_results"),
             "rejects": store.read("rejects")}

@@ -1,140 +1,136 @@
-"""The stored raw tables as Parquet snapshots in one folder.
+"""The stored raw tables: the given tables, plus a folder of changes for each.
 
-Each table is a folder of numbered snapshots, ``<root>/<table>/v=<n>``. A
-snapshot counts once its write has committed (Spark's ``_SUCCESS`` marker), and
-readers always take the highest committed one, so:
+A load only ever adds files with its own rows to ``<root>/<table>``; the given
+tables are read where they lie and never copied. Reading a table merges both:
 
-* appending new keys (first-wins loads) adds files to the current snapshot,
-  writing only the new rows;
-* replacing rows (last-wins loads) writes the next snapshot from the current
-  one, never overwriting a path that is being read; the switch happens when
-  the write commits, and a failed write leaves the previous snapshot current.
+* ``horse_results`` keeps the last change per key, and the given rows that no
+  change covers;
+* the other tables keep every given row, and the changes that added new keys.
 
-Old snapshots are left in place for readers that are still using them.
-
-A table can also keep a change log, ``<root>/<table>_changes``: an append-only
-folder of the rows each load added or replaced, stamped with a ``change_seq``.
-Incremental jobs read it as a file stream, so they see each change once.
+Each change names its ``source``. A source that finds its earlier rows to be
+void withdraws them, and what other loads stored under those keys shows again.
+Changes are numbered by a counter, so one load at a time writes to a table.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furlong import schemas
-from furlong.operators.keyed import new_rows, upsert_replace
+from furlong.operators.keyed import last_per_key, new_rows
+
+KEYS = {
+    "meetings": ["meeting_id"],
+    "races": ["race_id"],
+    "race_details": ["race_id"],
+    "horse_results": ["race_id", "running_number"],
+    "rejects": ["reject_id"],
+}
+
+#: What a change holds besides the row itself.
+CHANGE_FIELDS = T.StructType([
+    T.StructField("change_seq", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("withdrawn", T.BooleanType()),
+])
 
 
 class TableStore:
-    """Raw tables kept under one root folder (local, HDFS or object store)."""
+    """Raw tables whose changes are kept under one root folder (local, HDFS or object store)."""
 
-    def __init__(self, spark: SparkSession, root: str,
-                 tables: dict[str, T.StructType] | None = None):
+    def __init__(self, spark: SparkSession, root: str, given: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schemas = dict(tables or {**schemas.RAW_TABLES, "rejects": schemas.REJECTS})
-
-    # ------------------------------------------------------------ file system
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
-
-    def _versions(self, table: str, committed: bool = True) -> list[int]:
-        fs, p = self._fs(f"{self.root}/{table}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith("v=")):
-                continue
-            if committed:
-                ok_fs, ok = self._fs(f"{status.getPath().toString()}/_SUCCESS")
-                if not ok_fs.exists(ok):
-                    continue
-            out.append(int(name[2:]))
-        return sorted(out)
-
-    def current_path(self, table: str) -> str | None:
-        versions = self._versions(table)
-        return f"{self.root}/{table}/v={versions[-1]}" if versions else None
+        self.given = dict(given or {})
+        self.schemas = {**schemas.RAW_TABLES, "rejects": schemas.REJECTS}
+        self.keys = dict(KEYS)
+        self.replaced = {"horse_results"}
 
-    # ------------------------------------------------------------ tables
+    def add_table(self, table: str, given: DataFrame, keys: list[str]) -> None:
+        """Adds a table whose changes replace the ``given`` rows with the same keys."""
+        self.given[table], self.schemas[table], self.keys[table] = given, given.schema, keys
+        self.replaced.add(table)
+
+    # ------------------------------------------------------------ changes
 
-    def exists(self, table: str) -> bool:
-        return self.current_path(table) is not None
+    def changes_path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def changes_schema(self, table: str) -> T.StructType:
+        return T.StructType(self.schemas[table].fields + CHANGE_FIELDS.fields)
 
     def create(self, table: str) -> None:
-        """Declares an empty table if it does not exist yet (idempotent)."""
-        if not self.exists(table):
-            empty = self.spark.createDataFrame([], self.schemas[table])
-            self._write_version(table, empty)
+        """Makes the table's folder of changes if there is none yet."""
+        empty = self.spark.createDataFrame([], self.changes_schema(table))
+        empty.write.mode("ignore").parquet(self.changes_path(table))
 
     def create_raw_tables(self) -> None:
-        """Declares the four raw tables (meetings, races, race_details,
-        horse_results) and the rejects table; tables that exist are left alone."""
-        for table in (*schemas.RAW_TABLES, "rejects"):
+        """Declares the four raw tables and the rejects table; those that exist are left alone."""
+        for table in KEYS:
             self.create(table)
 
-    def seed(self, table: str, df: DataFrame, log: bool = False) -> None:
-        """Initial load of an existing export; does nothing once the table exists.
-
-        With ``log`` the seeded rows also open the table's change log.
-        """
-        if not self.exists(table):
-            rows = df.select(*self.schemas[table].fieldNames())
-            self._write_version(table, rows)
-            if log:
-                self.log_changes(table, self.read(table))
-
-    def read(self, table: str) -> DataFrame:
-        path = self.current_path(table)
-        if path is None:
-            return self.spark.createDataFrame([], self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(path)
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Adds rows to the current snapshot (creating the table when needed)."""
+    def changes(self, table: str) -> DataFrame:
+        """All changes ever written, withdrawn ones too."""
         self.create(table)
-        rows.select(*self.schemas[table].fieldNames()).write.mode("append").parquet(
-            self.current_path(table))
+        return self.spark.read.schema(self.changes_schema(table)).parquet(self.changes_path(table))
 
-    def insert_if_absent(self, table: str, batch: DataFrame, keys: list[str],
-                         order: list[str]) -> None:
-        """Appends the batch's first row per key for keys the table does not hold."""
-        self.append(table, new_rows(self.read(table), batch, keys, order))
+    def valid_changes(self, table: str) -> DataFrame:
+        """The last change of each source per key, without those withdrawn."""
+        latest = last_per_key(self.changes(table), [*self.keys[table], "source"], ["change_seq"])
+        return latest.where(~F.col("withdrawn"))
 
-    def upsert(self, table: str, batch: DataFrame, keys: list[str], order: list[str]) -> None:
-        """Replaces, per key, the stored row with the batch's last row (next snapshot)."""
-        self.replace(table, upsert_replace(self.read(table), batch, keys, order))
+    def write_changes(self, table: str, changes: DataFrame) -> None:
+        """Adds finished changes, which carry their own number and source."""
+        changes.select(*self.changes_schema(table).fieldNames()).write.mode("append").parquet(
+            self.changes_path(table))
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Writes ``df`` as the table's next snapshot; it becomes current on commit."""
-        self._write_version(table, df.select(*self.schemas[table].fieldNames()))
+    def _stamped(self, table: str, rows: DataFrame, source: str) -> DataFrame:
+        last = self.changes(table).agg(F.max("change_seq")).first()[0] or 0
+        return rows.select(*self.schemas[table].fieldNames(), F.lit(last + 1).cast("long").alias("change_seq"),
+                           F.lit(source).alias("source"), F.lit(False).alias("withdrawn"))
 
-    # ------------------------------------------------------------ change log
-
-    def changes_path(self, table: str) -> str:
-        return f"{self.root}/{table}_changes"
+    # ------------------------------------------------------------ tables
 
-    def changes_schema(self, table: str) -> T.StructType:
-        return T.StructType(self.schemas[table].fields
-                            + [T.StructField("change_seq", T.LongType())])
-
-    def log_changes(self, table: str, rows: DataFrame) -> None:
-        """Appends rows a load added or replaced, stamped later than any before them."""
-        stamp = time.time_ns()
-        rows.select(*self.schemas[table].fieldNames()).withColumn(
-            "change_seq", F.lit(stamp)).write.mode("append").parquet(self.changes_path(table))
-
-    def _write_version(self, table: str, df: DataFrame) -> None:
-        taken = self._versions(table, committed=False)
-        n = (taken[-1] + 1) if taken else 0
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/v={n}")
+    def read(self, table: str) -> DataFrame:
+        """The table as it stands after all loads."""
+        keys, columns = self.keys[table], self.schemas[table].fieldNames()
+        changed = last_per_key(self.valid_changes(table), keys, ["change_seq"]).select(*columns)
+        if table not in self.given:
+            return changed
+        given = self.given[table].select(*columns)
+        if table in self.replaced:
+            given = given.join(changed.select(*keys), keys, "left_anti").select(*columns)
+        return given.unionByName(changed)
+
+    def insert_if_absent(self, table: str, batch: DataFrame, order: list[str], source: str = "load") -> None:
+        """Adds the batch's first row per key for keys that the table does not hold."""
+        columns = dict.fromkeys([*self.schemas[table].fieldNames(), *order])
+        rows = new_rows(self.read(table), batch.select(*columns), self.keys[table], order)
+        self.write_changes(table, self._stamped(table, rows, source))
+
+    def upsert(self, table: str, rows: DataFrame, source: str = "load") -> None:
+        """Replaces the stored rows that have the keys of ``rows`` (one row per key)."""
+        self.write_changes(table, self._stamped(table, rows, source))
+
+    def restate(self, table: str, races: DataFrame, rows: DataFrame, source: str) -> None:
+        """Makes ``rows`` all that ``source`` says about ``races`` (column race_id).
+
+        Its earlier rows of these races are replaced, or withdrawn if ``rows`` lacks
+        their key. Where given rows win, keys held by the given table or by another
+        source are left alone.
+        """
+        keys, valid = self.keys[table], self.valid_changes(table)
+        if table not in self.replaced:
+            held = valid.where(F.col("source") != source).select(*keys)
+            if table in self.given:
+                held = held.unionByName(self.given[table].select(*keys))
+            rows = rows.join(held, keys, "left_anti")
+        now = self._stamped(table, rows, source)
+        gone = (valid.where(F.col("source") == source).join(races, "race_id", "left_semi")
+                .join(rows.select(*keys), keys, "left_anti"))
+        gone = self._stamped(table, gone, source).withColumn("withdrawn", F.lit(True))
+        self.write_changes(table, now.unionByName(gone))

@@ -19,6 +19,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The table's path for a file stream, which takes a single file only as a pattern."""
+    return table_path(root, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Full scan of one raw or landing table under ``root``."""
     schema = ALL_TABLES[name]

@@ -1,21 +1,11 @@
 """Continuous page loading with the same final tables as the batch page load.
 
 A race's three pages (and re-fetches of them) may land in different
-micro-batches, so a race cannot be judged from one micro-batch alone. The
-stream therefore keeps:
-
-* ``landed_pages``: every landed page row seen so far (idempotent on
-  ``load_seq``);
-* ``base_race_details`` / ``base_horse_results``: the stored tables as they
-  were when the stream started;
-* ``page_details`` / ``page_runners`` / ``page_rejects``: what the pages of
-  each race contribute, recomputed for the races a micro-batch touches from
-  all of their landed pages.
-
-After each micro-batch the stored ``race_details`` and ``horse_results`` are
-rebuilt as base plus contributions (details first-wins against the base,
-runners last-wins over it), so whatever the batch boundaries, restarts or
-replays, the tables equal one batch load of every landed page.
+micro-batches, so a race cannot be judged from one micro-batch alone. Each
+micro-batch therefore names the races it touches, and their pages are read
+again from the landing folder. What they now say replaces what the stream said
+about those races before; rows that other loads stored stay. The tables do not
+depend on batch boundaries, restarts or replays.
 """
 
 from __future__ import annotations
@@ -24,77 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong import schemas
-from furlong.operators.keyed import new_rows, upsert_replace
+from furlong.operators.keyed import first_per_key
 from furlong.plans.pages import page_rejects_as_log, page_set_outputs
+from furlong.session import work_root
 from furlong.sources.store import TableStore
 
-KEY = ["race_id", "running_number"]
-
-STREAM_TABLES = {
-    "landed_pages": schemas.RACE_PAGES,
-    "base_race_details": schemas.RACE_DETAILS,
-    "base_horse_results": schemas.HORSE_RESULTS,
-    "page_details": schemas.RACE_DETAILS,
-    "page_runners": schemas.HORSE_RESULTS,
-    "page_rejects": schemas.REJECTS,
-}
-
-
-def page_store(spark: SparkSession, root: str) -> TableStore:
-    """A store holding the raw tables plus the stream's own state tables."""
-    return TableStore(spark, root, {**schemas.RAW_TABLES, "rejects": schemas.REJECTS,
-                                    **STREAM_TABLES})
-
+SOURCE = "page stream"
 
-def _replace_races(store: TableStore, table: str, races: DataFrame, rows: DataFrame) -> None:
-    """Replaces every row of the given races in a contribution table."""
-    kept = store.read(table).join(races, "race_id", "left_anti")
-    store.replace(table, kept.unionByName(rows.select(*store.schemas[table].fieldNames())))
 
-
-def load_page_batch(spark: SparkSession, batch: DataFrame, store: TableStore,
-                    race_meetings: DataFrame | None = None) -> None:
-    """One micro-batch: record the pages, recompute the touched races, rebuild the tables."""
-    fresh = new_rows(store.read("landed_pages"), batch, ["load_seq"], ["load_seq"])
-    store.append("landed_pages", fresh)
+def load_touched_races(spark: SparkSession, batch: DataFrame, landed: DataFrame, store: TableStore,
+                       race_meetings: DataFrame | None = None) -> None:
+    """One micro-batch: restates the races that ``batch`` touches from all their ``landed`` pages."""
+    work_root(spark)
     touched = batch.select("race_id").distinct().checkpoint()
-    pages = store.read("landed_pages").join(touched, "race_id", "left_semi")
-    out = page_set_outputs(spark, pages, race_meetings)
-
-    _replace_races(store, "page_details", touched, out["details"])
-    _replace_races(store, "page_runners", touched, out["runners"])
-    store.log_changes("horse_results", out["runners"])
-    _replace_races(store, "page_rejects", touched, page_rejects_as_log(out["rejects"]))
-
-    base_details = store.read("base_race_details")
-    added = store.read("page_details").join(base_details.select("race_id"), "race_id",
-                                            "left_anti")
-    store.replace("race_details", base_details.unionByName(added))
-    store.replace("horse_results", upsert_replace(
-        store.read("base_horse_results"), store.read("page_runners"), KEY, []))
-    store.replace("rejects", store.read("page_rejects"))
+    out = page_set_outputs(spark, landed.join(touched, "race_id", "left_semi"), race_meetings)
+    details = first_per_key(out["details"], ["race_id"], ["load_seq"])
+    store.restate("race_details", touched, details, SOURCE)
+    store.restate("horse_results", touched, out["runners"], SOURCE)
+    store.restate("rejects", touched, page_rejects_as_log(out["rejects"]), SOURCE)
 
 
 def start_page_ingest(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
                       *, race_meetings: DataFrame | None = None, available_now: bool = True,
                       processing_time: str | None = None,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Starts loading landed page files into ``store``; returns the running query.
-
-    On first start the current ``race_details`` and ``horse_results`` become
-    the base that page contributions are applied to.
-    """
-    for table in ("race_details", "horse_results"):
-        store.create(table)
-    if not store.exists("base_race_details"):
-        store.seed("base_race_details", store.read("race_details"))
-    if not store.exists("base_horse_results"):
-        store.seed("base_horse_results", store.read("horse_results"))
-    for table in ("landed_pages", "page_details", "page_runners", "page_rejects"):
-        store.create(table)
+    """Starts loading landed page files into ``store``; returns the running query."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_page_batch(spark, batch, store, race_meetings)
+        landed = spark.read.schema(schemas.RACE_PAGES).parquet(landing)
+        load_touched_races(spark, batch, landed, store, race_meetings)
 
     reader = spark.readStream.schema(schemas.RACE_PAGES)
     if max_files_per_trigger:
@@ -106,4 +54,3 @@ def start_page_ingest(spark: SparkSession, landing: str, store: TableStore, chec
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
-

@@ -154,9 +154,8 @@ def test_ingest_feed_first_row_wins_and_is_idempotent(spark, request, folder_fix
     batch_r = sorted(races, key=lambda r: (r[0], r[1], r[2]))
     exp_r = _first_wins(stored_r, [r[3:] for r in batch_r], 0, lambda r: 0)
 
-    store = TableStore(spark, fresh_folder(spark, "test-ingest"))
-    store.seed("meetings", read_table(spark, folder, "meetings"))
-    store.seed("races", read_table(spark, folder, "races"))
+    store = TableStore(spark, fresh_folder(spark, "test-ingest"),
+                       {t: read_table(spark, folder, t) for t in ("meetings", "races")})
     feed = read_table(spark, folder, "feed_payloads")
     out = feed_plan.ingest_feed(spark, feed, store)
     assert_same_rows(rows_of_spark(out["meetings"]), [tuple(map(_n, r)) for r in exp_m], "m")

@@ -1,8 +1,9 @@
-"""Keyed loads: first-wins, last-wins and the snapshot store."""
+"""Keyed loads: first-wins, last-wins and the store of changes."""
 
 from __future__ import annotations
 
-from furlong.operators.keyed import first_per_key, last_per_key, new_rows, upsert_replace
+from furlong.operators.keyed import first_per_key, last_per_key, new_rows
+from furlong.schemas import HORSE_RESULTS, RACE_DETAILS
 from furlong.session import fresh_folder
 from furlong.sources.store import TableStore
 
@@ -26,49 +27,48 @@ def test_new_rows_keeps_stored_and_skips_null_keys(spark):
     assert got == [("b", 1, "b1")]
 
 
-def test_upsert_replaces_whole_rows(spark):
-    stored = spark.createDataFrame([("r", "1", "old"), ("r", "2", "keep")],
-                                   "race_id string, n string, value string")
-    batch = spark.createDataFrame([("r", "1", "first", 1, 0), ("r", "1", "second", 1, 5),
-                                   ("r", "", "x", 1, 1), ("r", "", "y", 1, 2)],
-                                  "race_id string, n string, value string, load_seq int, o int")
-    out = upsert_replace(stored, batch, ["race_id", "n"], ["load_seq", "o"])
-    assert sorted(tuple(r) for r in out.collect()) == [
-        ("r", "", "y"), ("r", "1", "second"), ("r", "2", "keep")]
-
-
-def test_store_append_replace_and_reload(spark):
-    store = TableStore(spark, fresh_folder(spark, "test-store"))
-    assert store.read("meetings").count() == 0
-    store.create("meetings")
-    store.create("meetings")
-    m = spark.createDataFrame([("1",)], "meeting_id string").selectExpr(
-        "meeting_id", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
-                        for f in store.schemas["meetings"].fields[1:]])
-    store.append("meetings", m)
-    store.append("meetings", m)
-    assert store.read("meetings").count() == 2
-    store.replace("meetings", store.read("meetings").limit(1))
-    assert store.read("meetings").count() == 1
-    assert store.current_path("meetings").endswith("v=1")
+def _runners(spark, *rows):
+    """Runner rows of (race_id, running_number, name); all else is empty."""
+    blank = dict.fromkeys(HORSE_RESULTS.fieldNames(), "")
+    made = [{**blank, "race_id": r, "running_number": n, "name": name} for r, n, name in rows]
+    return spark.createDataFrame([tuple(m.values()) for m in made], HORSE_RESULTS)
 
 
-def test_store_declares_tables_once_and_inserts_only_new_keys(spark):
-    from furlong.schemas import RACE_DETAILS
+def _names(store):
+    return sorted((r.race_id, r.running_number, r.name) for r in store.read("horse_results").collect())
+
+
+def test_upsert_replaces_whole_rows_and_writes_only_the_batch(spark):
+    given = _runners(spark, ("r", "1", "old"), ("r", "2", "keep"), ("r", "2", "keep too"))
+    store = TableStore(spark, fresh_folder(spark, "test-upsert"), {"horse_results": given})
+    store.upsert("horse_results", _runners(spark, ("r", "1", "first"), ("r", "", "x")))
+    store.upsert("horse_results", _runners(spark, ("r", "1", "second")))
+    assert _names(store) == [("r", "", "x"), ("r", "1", "second"), ("r", "2", "keep"), ("r", "2", "keep too")]
+    assert store.changes("horse_results").count() == 3
+
+
+def test_restated_races_bring_back_what_they_had_replaced(spark):
+    given = _runners(spark, ("r", "1", "given"))
+    store = TableStore(spark, fresh_folder(spark, "test-restate"), {"horse_results": given})
+    races = spark.createDataFrame([("r",)], "race_id string")
+    store.restate("horse_results", races, _runners(spark, ("r", "1", "a"), ("r", "2", "b")), "stream")
+    store.upsert("horse_results", _runners(spark, ("q", "1", "other load")))
+    assert _names(store) == [("q", "1", "other load"), ("r", "1", "a"), ("r", "2", "b")]
+    store.restate("horse_results", races, _runners(spark, ("r", "2", "c")), "stream")
+    assert _names(store) == [("q", "1", "other load"), ("r", "1", "given"), ("r", "2", "c")]
 
-    store = TableStore(spark, fresh_folder(spark, "test-store-keys"))
+
+def test_store_declares_tables_once_and_inserts_only_new_keys(spark):
+    stored = spark.createDataFrame([("r1", *["old"] * 7)], RACE_DETAILS)
+    store = TableStore(spark, fresh_folder(spark, "test-store-keys"), {"race_details": stored})
     store.create_raw_tables()
     store.create_raw_tables()
-    assert {t: store.read(t).count() for t in ("meetings", "races", "race_details",
-                                               "horse_results", "rejects")} == dict.fromkeys(
-        ("meetings", "races", "race_details", "horse_results", "rejects"), 0)
-    cols = RACE_DETAILS.fieldNames()
-    stored = spark.createDataFrame([("r1", *["old"] * 7)], RACE_DETAILS)
-    store.append("race_details", stored)
+    assert {t: store.read(t).count() for t in store.keys} == {
+        "meetings": 0, "races": 0, "race_details": 1, "horse_results": 0, "rejects": 0}
     batch = spark.createDataFrame(
         [("r1", *["new"] * 7, 1), ("r2", *["b"] * 7, 2), ("r2", *["a"] * 7, 1)],
-        ", ".join(f"{c} string" for c in cols) + ", load_seq bigint")
+        ", ".join(f"{c} string" for c in RACE_DETAILS.fieldNames()) + ", load_seq bigint")
     for _ in range(2):
-        store.insert_if_absent("race_details", batch, ["race_id"], ["load_seq"])
+        store.insert_if_absent("race_details", batch, ["load_seq"])
     got = sorted((r.race_id, r.total_prize) for r in store.read("race_details").collect())
     assert got == [("r1", "old"), ("r2", "a")]

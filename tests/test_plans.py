@@ -62,10 +62,14 @@ def test_filters_reach_the_scan(spark, sf001):
 
 
 def test_small_batch_upsert_never_shuffles_the_stored_table(spark, sf001):
-    from furlong.operators.keyed import upsert_replace
+    from furlong.session import fresh_folder
+    from furlong.sources.store import TableStore
+
     stored = read_table(spark, sf001, "horse_results")
     batch = stored.limit(5)
-    plan = physical(upsert_replace(stored, batch, ["race_id", "running_number"], []))
+    store = TableStore(spark, fresh_folder(spark, "t-plan"), {"horse_results": stored})
+    store.upsert("horse_results", batch)
+    plan = physical(store.read("horse_results"))
     anti = plan.index("BroadcastHashJoin")
     assert "LeftAnti" in plan[anti:anti + 200]
     # The stored scan feeds the anti join directly: no exchange between them.

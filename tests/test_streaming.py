@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
 from furlong.plans.feed import ingest_feed
-from furlong.plans.pages import ingest_race_pages
-from furlong.plans.runners import transform_horse_results
+from furlong.plans.pages import complete_page_sets, ingest_race_pages
 from furlong.session import fresh_folder
 from furlong.sources.store import TableStore
 from furlong.sources.tables import read_table
 from furlong.streaming.feed import start_feed_ingest
-from furlong.streaming.pages import page_store, start_page_ingest
-from furlong.streaming.runners import FEATURES, feature_store, start_runner_cleaning
+from furlong.streaming.pages import start_page_ingest
+from furlong.streaming.runners import FEATURES, KEY, clean_runners, start_runner_cleaning
 
 
 def _land(df, landing, parts):
@@ -24,11 +23,9 @@ def _land(df, landing, parts):
 
 def test_feed_stream_equals_batch_load(spark, sf001):
     feed = read_table(spark, sf001, "feed_payloads")
-    batch_store = TableStore(spark, fresh_folder(spark, "t-feed-batch"))
-    stream_store = TableStore(spark, fresh_folder(spark, "t-feed-stream"))
-    for s in (batch_store, stream_store):
-        s.seed("meetings", read_table(spark, sf001, "meetings"))
-        s.seed("races", read_table(spark, sf001, "races"))
+    given = {t: read_table(spark, sf001, t) for t in ("meetings", "races")}
+    batch_store = TableStore(spark, fresh_folder(spark, "t-feed-batch"), given)
+    stream_store = TableStore(spark, fresh_folder(spark, "t-feed-stream"), given)
     ingest_feed(spark, feed, batch_store)
 
     folder = fresh_folder(spark, "t-feed-landing")
@@ -52,11 +49,9 @@ def test_feed_stream_equals_batch_load(spark, sf001):
 def test_page_stream_equals_batch_load(spark, sf001):
     pages = read_table(spark, sf001, "race_pages")
     race_meetings = read_table(spark, sf001, "races").select("race_id", "meeting_id")
-    batch_store = TableStore(spark, fresh_folder(spark, "t-pages-batch"))
-    stream_store = page_store(spark, fresh_folder(spark, "t-pages-stream"))
-    for s in (batch_store, stream_store):
-        s.seed("race_details", read_table(spark, sf001, "race_details"))
-        s.seed("horse_results", read_table(spark, sf001, "horse_results"))
+    given = {t: read_table(spark, sf001, t) for t in ("race_details", "horse_results")}
+    batch_store = TableStore(spark, fresh_folder(spark, "t-pages-batch"), given)
+    stream_store = TableStore(spark, fresh_folder(spark, "t-pages-stream"), given)
     ingest_race_pages(spark, pages, batch_store, race_meetings)
 
     folder = fresh_folder(spark, "t-pages-landing")
@@ -76,21 +71,33 @@ def test_page_stream_equals_batch_load(spark, sf001):
                      rows_of_spark(batch_store.read("rejects").drop("reject_id")), "rejects")
 
 
-def test_incremental_cleaning_matches_full_cleaning(spark, sf001):
-    folder = fresh_folder(spark, "t-incremental")
-    store = feature_store(spark, f"{folder}/store")
-    store.seed("race_details", read_table(spark, sf001, "race_details"))
-    store.seed("horse_results", read_table(spark, sf001, "horse_results"), log=True)
-    checkpoint = f"{folder}/checkpoint"
-    start_runner_cleaning(spark, store, checkpoint).awaitTermination()
-    first = store.read(FEATURES).count()
-    race_meetings = read_table(spark, sf001, "races").select("race_id", "meeting_id")
-    ingest_race_pages(spark, read_table(spark, sf001, "race_pages"), store, race_meetings)
+def _features_match(store, spark):
+    expected = clean_runners(store.read("horse_results"))
+    assert_same_rows(rows_of_spark(store.read(FEATURES)), rows_of_spark(expected), "features")
+
+
+def test_incremental_cleaning_follows_loads_and_withdrawals(spark, sf001):
+    store = TableStore(spark, fresh_folder(spark, "t-incremental"),
+                       {t: read_table(spark, sf001, t) for t in ("race_details", "horse_results")})
+    store.add_table(FEATURES, clean_runners(store.given["horse_results"]), KEY)
+    checkpoint = f"{store.root}/progress"
+    pages = read_table(spark, sf001, "race_pages")
+    loaded = pages.where("race_id < '5'")
+    ingest_race_pages(spark, loaded, store)
     start_runner_cleaning(spark, store, checkpoint).awaitTermination()
+    _features_match(store, spark)
 
-    final = store.read("horse_results")
-    expected = transform_horse_results(
-        final.withColumn("source_running_number", F.col("running_number")),
-        keep=("source_running_number",)).dropDuplicates()
-    assert first > 0
-    assert_same_rows(rows_of_spark(store.read(FEATURES)), rows_of_spark(expected), "features")
+    # The stream loads a whole race, whose results page then fails when fetched again.
+    race = complete_page_sets(pages).where("complete").agg(F.max("race_id")).first()[0]
+    landing = f"{store.root}/landing"
+    own = pages.where(F.col("race_id") == race)
+    before = store.read("horse_results").where(F.col("race_id") == race).count()
+    rejects = store.read("rejects").count()
+    for landed in (own, own.where("kind = 'results'").limit(1).withColumns(
+            {"load_seq": F.lit(10**9).cast("long"), "status": F.lit(500).cast(pages.schema["status"].dataType)})):
+        _land(landed, landing, [F.lit(True)])
+        start_page_ingest(spark, landing, store, f"{store.root}/pages").awaitTermination()
+        start_runner_cleaning(spark, store, checkpoint).awaitTermination()
+        _features_match(store, spark)
+    assert store.read("horse_results").where(F.col("race_id") == race).count() == before
+    assert store.read("rejects").count() == rejects + 1
