@@ -98,6 +98,12 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Writes ``docs`` to new folders ``shard=N`` under ``path``, which must not exist yet."""
-    where = assign_shards(docs, shards).select("doc_id", "shard").dropDuplicates(["doc_id"])
-    docs.join(where, "doc_id").write.partitionBy("shard").parquet(path)
+    """Writes ``docs`` to new folders ``shard=N`` under ``path``, which must not exist yet.
+
+    Every row is written. Rows that share a doc_id, a missing one too, go to one shard.
+    A column ``shard`` of ``docs`` gives way to the new one.
+    """
+    # structs that hold a null are equal
+    where = assign_shards(docs, shards).groupBy(F.struct("doc_id").alias("id")).agg(F.min("shard").alias("shard"))
+    rows = docs.drop("shard").select(F.struct("*").alias("document"), F.struct("doc_id").alias("id"))
+    rows.join(where, "id").select("document.*", "shard").write.partitionBy("shard").parquet(path)

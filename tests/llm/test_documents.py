@@ -52,6 +52,14 @@ def test_shards_are_balanced_and_gapless(spark, rows):
     assert sharding.assign_shards(table(spark, []), 7).count() == 0
 
 
+def test_written_shards_hold_every_row(spark, rows, tmp_path):
+    docs = table(spark, rows).withColumn("shard", F.lit("old")).withColumn("id", F.lit(1))
+    sharding.write_shards(docs, str(tmp_path / "out"), 5)
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(rows)
+    assert {r.shard for r in got.select("shard").distinct().collect()} == set(range(5))
+
+
 def test_secrets_match_a_plain_search(spark):
     rng = random.Random(1)
     parts = ["password", "PASSWD", "api_key", "apikey", "Token", "ſecret", "secret", "=", ": ", '"', "'", " ", "é", "AKIA",
