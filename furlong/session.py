@@ -34,14 +34,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none does this fall back to a folder beside the session's warehouse, and
-    it registers that folder as the checkpoint directory.
+    none does this fall back to a folder in the session's warehouse, and
+    it registers that folder as the checkpoint directory. On a cluster the
+    warehouse must then be in shared storage.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_furlong_work"
-    sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
