@@ -13,12 +13,15 @@ piece is an anchor that brings equal windows together without comparing texts:
 5. the documents get back the ranges that those windows cover.
 
 Common anchors and passages are combined before each shuffle, so a passage that
-very many documents share costs a row per batch. The texts are shuffled once.
+very many documents share costs a row per batch. Where the shared text ends, though,
+every document's passage differs. Anchors with very many runs are therefore left out
+of steps 3 and 4: their windows meet one by one, by a hash of the whole window, and
+of equal ones in a batch only the first is sent. The texts are shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,10 +36,17 @@ from furlong.session import ship_package
 #: Units that a shard indexes at a time; three ranks below this fit into one 64-bit key.
 INDEX_UNITS = 1 << 20
 
+#: An anchor with about this many runs is common: its passages could fill an index alone.
+COMMON_RUNS = 4096
+#: Common anchors are counted in one of so many texts.
+SAMPLE = 32
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_OTHER_ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Stands for a missing doc_id.
 NO_ID = -(1 << 63)
 
+#: A whole window has its hash as anchor, and 8 bytes of a second hash, less than any text, as passage.
 PASSAGES = "anchor long, id long, mark long, first long, stop long, passage binary"
 
 
@@ -124,20 +134,95 @@ def _repeated(anchors: DataFrame) -> DataFrame:
     return known.filter("times = 0 OR total > 1").groupBy("id").agg(F.collect_list("place").alias("runs"))
 
 
-def _passages(rows: DataFrame, units: Units) -> DataFrame:
-    """The text of every run. Passages known to start earlier in their batch have a null text."""
+def common_anchors(rows: DataFrame, units: Units) -> np.ndarray:
+    """The anchors with about ``COMMON_RUNS`` runs or more in different texts, in order, from a sample of the texts.
+
+    They only decide how windows are compared, so the sample has no influence on the result.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_slices(batch):
+                texts = list(dict.fromkeys(texts))  # copies of a text have equal passages
+                found, times = np.unique(anchor_runs(*units.hashes(texts), units.window, units.piece)[2], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["anchor", "times"])
+
+    texts = rows.filter(F.pmod("mark", F.lit(SAMPLE)) == 0).select("text")
+    common = (texts.mapInArrow(scan, "anchor long, times long").groupBy("anchor")
+              .agg(F.sum("times").alias("times")).filter(F.col("times") * SAMPLE >= COMMON_RUNS))
+    return np.sort(common.select("anchor").toArrow()["anchor"].to_numpy())
+
+
+def whole_windows(hashes: np.ndarray, at: np.ndarray, window: int, piece: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each window that starts at ``at``, from those of the pieces that cover it."""
+    one, two = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+    for step in [*range(0, window - piece, piece), window - piece]:
+        part = hashes[at + step]
+        one, two = (one + part) * _ODD, (two ^ part) * _OTHER_ODD
+        one ^= one >> np.uint64(32)
+        two ^= two >> np.uint64(29)
+    return one.view(np.int64), two.view(np.int64)
+
+
+def _window_rows(part: pa.RecordBatch, hashes: np.ndarray, runs: list[tuple], units: Units,
+                 before: tuple[np.ndarray, np.ndarray]) -> Generator[pa.RecordBatch, None, tuple[np.ndarray, np.ndarray]]:
+    """The windows of a slice's ``runs`` (row, the text's begin, first windows, counts), and those known to be repeats.
+
+    ``before`` has both hashes of the windows that the batch has sent so far, in order; returns it with the new ones.
+    """
+    row, begin, first, count = (np.concatenate(x) for x in zip(
+        *((np.full(len(f), r), np.full(len(f), b), f, n) for r, b, f, n in runs), strict=True))
+    of = np.repeat(np.arange(len(row)), count)
+    start = first[of] + np.arange(len(of)) - (np.cumsum(count) - count)[of]
+    key, check = whole_windows(hashes, begin[of] + start, units.window, units.piece)
+    row = row[of]
+    _, head, group = np.unique(key, return_index=True, return_inverse=True)
+    later = (head[group] != np.arange(len(key))) & (check == check[head[group]])
+    if len(before[0]):
+        at = np.minimum(np.searchsorted(before[0], key), len(before[0]) - 1)
+        later |= (before[0][at] == key) & (before[1][at] == check)
+    fresh = head[~later[head]]
+    sent = [np.concatenate([b, x[fresh]]) for b, x in zip(before, (key, check), strict=True)]
+    order = np.argsort(sent[0], kind="stable")
+    before = sent[0][order], sent[1][order]
+    ids, marks = (part.column(c).to_numpy() for c in ("id", "mark"))
+
+    def rows(key, row, first, stop, passage) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, (key, ids[row], marks[row], first, stop)), passage],
+                                          ["anchor", "id", "mark", "first", "stop", "passage"])
+
+    sent = np.flatnonzero(~later)
+    for i in range(0, len(sent), 100_000):
+        s = sent[i:i + 100_000]
+        yield rows(key[s], row[s], start[s], start[s] + units.window,
+                   binary_array(check[s].tobytes(), 8 * np.arange(len(s) + 1)))
+    known = np.flatnonzero(later)
+    if len(known):
+        row, start, key = row[known], start[known], key[known]
+        new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)]))
+        last = np.append(new[1:], len(row)) - 1
+        yield rows(key[new] ^ ids[row[new]], row[new], start[new], start[last] + units.window, pa.nulls(len(new), pa.binary()))
+    return before
+
+
+def _passages(rows: DataFrame, units: Units, common: np.ndarray) -> DataFrame:
+    """The text of every run, and the windows of runs with a ``common`` anchor.
+
+    What is known to start earlier in its batch has a null text.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pc.sort_indices(batch, [("id", "ascending"), ("mark", "ascending")]))
             seen: set[tuple[int, bytes]] = set()
+            sent = np.empty(0, np.int64), np.empty(0, np.int64)
             last = None
             for part, texts in text_slices(batch):
                 hashes, sizes = units.hashes(texts)
-                out = []
-                for text, begin, size, i, mark, runs in zip(
+                out, windows = [], []
+                for row, (text, begin, size, i, mark, runs) in enumerate(zip(
                         texts, (np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), part.column("id").to_pylist(),
-                        part.column("mark").to_pylist(), part.column("runs"), strict=True):
+                        part.column("mark").to_pylist(), part.column("runs"), strict=True)):
                     if (i, mark) == last:
                         continue  # a repeated row
                     last, settled = (i, mark), [0, 0]
@@ -145,9 +230,14 @@ def _passages(rows: DataFrame, units: Units) -> DataFrame:
                     first, stop = places >> 24, (places >> 24) + (places & 0xFFF) + units.window - 1
                     if stop.max() > size:  # a row with the same id has the longer text
                         places, first, stop = places[stop <= size], first[stop <= size], stop[stop <= size]
-                    anchors = hashes[begin + first + (places >> 12 & 0xFFF)].view(np.int64).tolist()
+                    anchors = hashes[begin + first + (places >> 12 & 0xFFF)].view(np.int64)
+                    if len(common):
+                        many = common[np.minimum(np.searchsorted(common, anchors), len(common) - 1)] == anchors
+                        if many.any():
+                            windows.append((row, begin, first[many], places[many] & 0xFFF))
+                            anchors, first, stop = anchors[~many], first[~many], stop[~many]
                     spans = list(zip(first.tolist(), stop.tolist(), strict=True))
-                    for anchor, (a, b), passage in zip(anchors, spans, units.cut(text, spans), strict=True):
+                    for anchor, (a, b), passage in zip(anchors.tolist(), spans, units.cut(text, spans), strict=True):
                         if (anchor, passage) not in seen:
                             seen.add((anchor, passage))
                             out.append((anchor, i, mark, a, b, passage))
@@ -164,6 +254,8 @@ def _passages(rows: DataFrame, units: Units) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)],
                         ["anchor", "id", "mark", "first", "stop", "passage"])
+                if windows:
+                    sent = yield from _window_rows(part, hashes, windows, units, sent)
 
     return rows.mapInArrow(cut, PASSAGES)
 
@@ -188,15 +280,35 @@ def _earlier(passages: DataFrame, units: Units) -> DataFrame:
         at = first[row[new]]
         return ranges(*map(pa.array, (ids[row[new]], marks[row[new]], at + start[new], at + start[last] + units.window)))
 
+    def repeated(batch: pa.RecordBatch, head: tuple | None) -> tuple[pa.Array, tuple]:
+        """Which whole windows follow an equal one; ``head`` is the first row of the last hash so far."""
+        names = ("anchor", "id", "mark", "first")
+        columns = [batch.column(c).to_numpy() for c in names]
+        columns.append(np.frombuffer(b"".join(batch.column("passage").to_pylist()), np.int64))
+        if head is not None:
+            columns = [np.append(h, c) for h, c in zip(head, columns, strict=True)]
+        anchor = columns[0]
+        new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        at = np.maximum.accumulate(np.where(new, np.arange(len(anchor)), 0))
+        _, ids, marks, first, check = columns
+        other = (ids != ids[at]) | (marks != marks[at]) | (first != first[at])  # not a repeated row
+        later = other & (check == check[at])
+        return pa.array(later[head is not None:]), tuple(c[at[-1]] for c in columns)
+
     def length(table: pa.Table) -> int:
         return pc.sum(pc.subtract(table["stop"], table["first"])).as_py() or 0
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held = head = None
         for batch in batches:
             settled = batch.filter(batch.column("passage").is_null())
             yield ranges(*(settled.column(c) for c in ("id", "mark", "first", "stop")))
             batch = batch.filter(batch.column("passage").is_valid())
+            whole = pc.equal(pc.binary_length(batch.column("passage")), 8)
+            windows, batch = batch.filter(whole), batch.filter(pc.invert(whole))
+            if windows.num_rows:
+                later, head = repeated(windows, head)
+                yield ranges(*(windows.filter(later).column(c) for c in ("id", "mark", "first", "stop")))
             for at in range(0, batch.num_rows, 4_000):
                 table = pa.Table.from_batches([batch.slice(at, 4_000)])
                 held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
@@ -213,6 +325,12 @@ def _earlier(passages: DataFrame, units: Units) -> DataFrame:
     return once.mapInArrow(scan, "id long, mark long, start long, stop long")
 
 
+def repeated_passages(rows: DataFrame, units: Units) -> DataFrame:
+    """What has to be compared, by ``anchor``, for ``rows`` with ``id``, ``mark`` (the text's hash) and ``text``."""
+    found = rows.join(_repeated(_anchors(rows, units)), "id").select("id", "mark", "text", "runs")
+    return _passages(found, units, common_anchors(rows, units))
+
+
 def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
     """``doc_id, text, ranges`` for every row of ``docs``.
 
@@ -227,8 +345,7 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
                        F.xxhash64(text).alias("mark"), text.alias("text"))
     # both joins deal the texts out by id alone, so that Spark shuffles them once
-    passages = _passages(rows.join(_repeated(_anchors(rows, units)), "id").select("id", "mark", "text", "runs"), units)
-    ranges = _earlier(passages, units).groupBy("id").agg(F.collect_list(F.struct("mark", "start", "stop")).alias("found"))
+    ranges = _earlier(repeated_passages(rows, units), units).groupBy("id").agg(F.collect_list(F.struct("mark", "start", "stop")).alias("found"))
     return rows.join(ranges, "id", "left").select(
         F.nullif("id", F.lit(NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text",
         F.filter("found", lambda r: r["mark"] == F.col("mark")).alias("ranges"))

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from furlong.llm import fm_index, repeats, run_length_index
 from furlong.llm.fm_index import drop_repeated_words
 from furlong.llm.run_length_index import drop_repeated_bytes
 
@@ -81,3 +83,28 @@ def test_texts_larger_than_a_slice(spark):
     size = len(shared) + 2  # with the spaces around it
     assert {(r.doc_id, r.n_removed) for r in drop_repeated_bytes(df, 100).collect()} >= {(0, 0)}
     assert all(size <= r.n_removed <= size + 8 for r in drop_repeated_bytes(df, 100).collect() if r.doc_id)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_windows_of_common_anchors_match_brute_force(spark, seed, monkeypatch):
+    """Every anchor counts as common, so that all windows meet by their own hash."""
+    monkeypatch.setattr(repeats, "COMMON_RUNS", 1)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    test_bytes_match_brute_force(spark, seed)
+    test_words_match_brute_force(spark, seed)
+    if seed == 1:
+        test_texts_larger_than_a_slice(spark)
+
+
+def test_line_between_different_texts_is_spread(spark):
+    """Invented texts around one line: what meets by one anchor doesn't grow with their number."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(5000)]
+    line = " ".join(rng.choices(words, k=40))
+    rows = [(i, i, " ".join([*rng.choices(words, k=25), line, *rng.choices(words, k=25)])) for i in range(9000)]
+    df = spark.createDataFrame(rows, "id long, mark long, text string").withColumn("mark", F.xxhash64("text"))
+    for units in (repeats.Units(100, run_length_index.PIECE, run_length_index.byte_hashes, run_length_index.cut_bytes,
+                                run_length_index.earlier_strings),
+                  repeats.Units(20, fm_index.PIECE, fm_index.word_hashes, fm_index.cut_words, fm_index.earlier_sequences)):
+        largest = repeats.repeated_passages(df, units).groupBy("anchor").count().agg(F.max("count")).first()[0]
+        assert largest < repeats.COMMON_RUNS
