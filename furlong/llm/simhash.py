@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm.batches import text_slices
 from furlong.llm.components import smallest_reachable
+from furlong.llm.exact_dedup import sha256
 from furlong.session import ship_package, work_root
 
 #: The Golay code's length, covering radius and generator polynomial x^11+x^10+x^6+x^5+x^4+x^2+1.
@@ -146,12 +147,16 @@ def simhash_duplicates(docs: DataFrame, words: int = 3, threshold: int = 2) -> D
 def drop_simhash_duplicates(docs: DataFrame, words: int = 3, threshold: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
 
-    All columns stay. Of rows that repeat that id, one stays; rows without an id stay
-    only if nothing in their group has one, and then one of them does.
+    All columns stay. Of different texts under that id, and of rows that repeat both, one
+    stays; rows without an id stay only if nothing in their group has one, and then one of
+    them does.
     """
-    kept = (simhash_duplicates(docs, words, threshold)
-            .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.struct("doc_id").alias("id")).distinct())
+    # a document is known by its id and text, as others may have the same id or none; missing ids come last
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id",
+                   sha256(F.coalesce(F.col("text"), F.lit(""))).alias("digest"))
+    kept = (simhash_duplicates(docs.select(key.alias("doc_id"), "text"), words, threshold)
+            .filter(F.col("doc_id") == F.col("component_id"))
+            .select(F.col("doc_id").alias("id")).distinct())
     # structs that hold a null are equal, and so the join and the last step share one shuffle
-    rows = docs.select(F.struct("*").alias("document"), F.struct("doc_id").alias("id"))
+    rows = docs.select(F.struct("*").alias("document"), key.alias("id"))
     return rows.join(kept, "id").dropDuplicates(["id"]).select("document.*")

@@ -146,6 +146,17 @@ def test_simhash_components_match_brute_force(spark, rows):
     assert simhash.drop_simhash_duplicates(table(spark, rows)).count() == len(set(parent))
 
 
+def test_different_texts_under_one_id_or_none_stay(spark):
+    """Invented texts: three kinds without an id and three that share one, each with a copy in other case."""
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(7)]
+    rows = [(None if n < 3 else 5, t) for n, t in enumerate(texts[:6])]
+    rows += [(i, t.upper()) for i, t in rows] + [(None, texts[6]), (9, texts[6].upper()), (9, texts[6].upper())]
+    got = simhash.drop_simhash_duplicates(table(spark, rows)).collect()
+    assert sorted(r.text.lower() for r in got) == sorted(texts)
+    assert Counter(r.doc_id for r in got) == {None: 3, 5: 3, 9: 1}
+
+
 def test_covering_code_finds_all_close_fingerprints():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 1 << 62, 500)
