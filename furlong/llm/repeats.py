@@ -98,11 +98,11 @@ def anchor_runs(hashes: np.ndarray, sizes: np.ndarray, window: int, piece: int)
 
 
 def _anchors(rows: DataFrame, units: Units) -> DataFrame:
-    """``meets, id, place, times`` for every run.
+    """``meets, key, place`` for every run; the place's last two bits tell how often its batch has the anchor.
 
-    An anchor's first run in a batch carries how often the batch has it, and meets
-    those of other batches. The others know already that there are more; they carry
-    0 and are dealt out evenly.
+    An anchor's first run in a batch carries 1, or 2 for more, and meets those of
+    other batches. The others know already that there are more; they carry 0 and
+    are dealt out evenly.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,28 +110,28 @@ def _anchors(rows: DataFrame, units: Units) -> DataFrame:
             parts = []
             for part, texts in text_slices(batch):
                 text, place, anchor = anchor_runs(*units.hashes(texts), units.window, units.piece)
-                parts.append((part.column("id").to_numpy()[text], place, anchor))
+                parts.append((part.column("key").to_numpy()[text], place, anchor))
             if not parts:
                 continue
-            ids, place, meets = map(np.concatenate, zip(*parts, strict=True))
+            keys, place, meets = map(np.concatenate, zip(*parts, strict=True))
             times = np.zeros(len(meets), np.int64)
             _, at, counts = np.unique(meets, return_index=True, return_counts=True)
-            times[at] = counts
+            times[at] = np.minimum(counts, 2)
             others = times == 0
-            meets[others] = (ids[others].astype(np.uint64) ^ place[others].astype(np.uint64) << np.uint64(20)) * _ODD
-            meets = meets.view(np.int64)
-            for i in range(0, len(ids), 100_000):
+            meets[others] = (keys[others].view(np.uint64) ^ place[others].astype(np.uint64) << np.uint64(20)) * _ODD
+            meets, place = meets.view(np.int64), place << 2 | times
+            for i in range(0, len(keys), 100_000):
                 s = slice(i, i + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(x[s]) for x in (meets, ids, place, times)],
-                                                 ["meets", "id", "place", "times"])
+                yield pa.RecordBatch.from_arrays([pa.array(x[s]) for x in (meets, keys, place)], ["meets", "key", "place"])
 
-    return rows.select("id", "text").mapInArrow(scan, "meets long, id long, place long, times long")
+    return rows.select("key", "text").mapInArrow(scan, "meets long, key long, place long")
 
 
 def _repeated(anchors: DataFrame) -> DataFrame:
     """The places of the runs whose anchor occurs again, as one list per document."""
-    known = anchors.withColumn("total", F.sum("times").over(Window.partitionBy("meets")))
-    return known.filter("times = 0 OR total > 1").groupBy("id").agg(F.collect_list("place").alias("runs"))
+    known = anchors.withColumn("total", F.sum(F.expr("place & 3")).over(Window.partitionBy("meets")))
+    return (known.filter("place & 3 = 0 OR total > 1").groupBy("key")
+            .agg(F.collect_list(F.shiftright("place", 2)).alias("runs")))
 
 
 def common_anchors(rows: DataFrame, units: Units) -> np.ndarray:
@@ -220,16 +220,14 @@ def _passages(rows: DataFrame, units: Units, common: np.ndarray) -> DataFrame:
             for part, texts in text_slices(batch):
                 hashes, sizes = units.hashes(texts)
                 out, windows = [], []
-                for row, (text, begin, size, i, mark, runs) in enumerate(zip(
-                        texts, (np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), part.column("id").to_pylist(),
+                for row, (text, begin, i, mark, runs) in enumerate(zip(
+                        texts, (np.cumsum(sizes) - sizes).tolist(), part.column("id").to_pylist(),
                         part.column("mark").to_pylist(), part.column("runs"), strict=True)):
                     if (i, mark) == last:
                         continue  # a repeated row
                     last, settled = (i, mark), [0, 0]
                     places = np.unique(runs.values.to_numpy())
                     first, stop = places >> 24, (places >> 24) + (places & 0xFFF) + units.window - 1
-                    if stop.max() > size:  # a row with the same id has the longer text
-                        places, first, stop = places[stop <= size], first[stop <= size], stop[stop <= size]
                     anchors = hashes[begin + first + (places >> 12 & 0xFFF)].view(np.int64)
                     if len(common):
                         many = common[np.minimum(np.searchsorted(common, anchors), len(common) - 1)] == anchors
@@ -325,9 +323,17 @@ def _earlier(passages: DataFrame, units: Units) -> DataFrame:
     return once.mapInArrow(scan, "id long, mark long, start long, stop long")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``key, id, mark, text``: ``mark`` is the text's hash, and ``key`` that of id and text, as ids may repeat."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+                       F.xxhash64(text).alias("mark"), text.alias("text"))
+    return rows.select(F.xxhash64("id", "mark").alias("key"), "id", "mark", "text")
+
+
 def repeated_passages(rows: DataFrame, units: Units) -> DataFrame:
-    """What has to be compared, by ``anchor``, for ``rows`` with ``id``, ``mark`` (the text's hash) and ``text``."""
-    found = rows.join(_repeated(_anchors(rows, units)), "id").select("id", "mark", "text", "runs")
+    """What has to be compared, by ``anchor``, for ``rows`` as ``keyed`` gives them."""
+    found = rows.join(_repeated(_anchors(rows, units)), "key").select("id", "mark", "text", "runs")
     return _passages(found, units, common_anchors(rows, units))
 
 
@@ -341,12 +347,11 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
     document; rows that repeat an id with another text follow each other by a hash.
     """
     ship_package(docs.sparkSession)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.xxhash64(text).alias("mark"), text.alias("text"))
-    # both joins deal the texts out by id alone, so that Spark shuffles them once
-    ranges = _earlier(repeated_passages(rows, units), units).groupBy("id").agg(F.collect_list(F.struct("mark", "start", "stop")).alias("found"))
-    return rows.join(ranges, "id", "left").select(
+    rows = keyed(docs)
+    # both joins deal the texts out by key alone and read the same columns, so that Spark shuffles them once
+    ranges = (_earlier(repeated_passages(rows, units), units).groupBy(F.xxhash64("id", "mark").alias("key"))
+              .agg(F.collect_list(F.struct("mark", "start", "stop")).alias("found")))
+    return rows.join(ranges, "key", "left").select(
         F.nullif("id", F.lit(NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text",
         F.filter("found", lambda r: r["mark"] == F.col("mark")).alias("ranges"))
 

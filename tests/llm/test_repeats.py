@@ -101,10 +101,27 @@ def test_line_between_different_texts_is_spread(spark):
     rng = random.Random(7)
     words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(5000)]
     line = " ".join(rng.choices(words, k=40))
-    rows = [(i, i, " ".join([*rng.choices(words, k=25), line, *rng.choices(words, k=25)])) for i in range(9000)]
-    df = spark.createDataFrame(rows, "id long, mark long, text string").withColumn("mark", F.xxhash64("text"))
+    rows = [(i, " ".join([*rng.choices(words, k=25), line, *rng.choices(words, k=25)])) for i in range(9000)]
+    df = repeats.keyed(spark.createDataFrame(rows, "doc_id long, text string"))
     for units in (repeats.Units(100, run_length_index.PIECE, run_length_index.byte_hashes, run_length_index.cut_bytes,
                                 run_length_index.earlier_strings),
                   repeats.Units(20, fm_index.PIECE, fm_index.word_hashes, fm_index.cut_words, fm_index.earlier_sequences)):
         largest = repeats.repeated_passages(df, units).groupBy("anchor").count().agg(F.max("count")).first()[0]
         assert largest < repeats.COMMON_RUNS
+
+
+def test_different_texts_under_one_id_or_none(spark):
+    """Invented texts without an id or with the same one share passages at different places."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(5000)]
+    shared = [" ".join(rng.choices(words, k=30)) for _ in range(3)]
+    rows = []
+    for n in range(40):
+        parts = [" ".join(rng.choices(words, k=rng.randint(5, 60))) for _ in range(3)]
+        rows.append((None if n % 2 else 1, " ".join([parts[0], shared[n % 3], parts[1], shared[n % 2], parts[2]])))
+    df = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA).repartition(3)
+    ordered = [r.text for r in repeats.keyed(df).orderBy("id", "mark").collect()]
+    expected = brute(list(enumerate(ordered)), lambda t: [*t.encode()], bytes, 100)
+    assert sorted(bytes(r.kept) for r in drop_repeated_bytes(df, 100).collect()) == sorted(r[2] for r in expected.values())
+    expected = brute(list(enumerate(ordered)), lambda t: t.encode().split(), b" ".join, 20)
+    assert sorted(r.kept.encode() for r in drop_repeated_words(df, 20).collect()) == sorted(r[2] for r in expected.values())
