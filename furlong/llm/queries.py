@@ -10,12 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm import (bpe, embeddings, exact_dedup, fm_index, packing, quality, run_length_index, secrets,
-                         sharding, simhash)
+                         sharding, simhash, url_rules)
 from furlong.sources.tables import table_path
 
 #: Documents below this score are rejected.
 QUALITY_THRESHOLD = 0.3
 
+#: Host, path and verdict of the rules for page addresses.
+URL_RULES = """
+SELECT * FROM VALUES
+  ('net', '/', 'block'),
+  ('example.net', '/en/', 'allow'),
+  ('example.com', '/de/', 'block'),
+  ('org', '/fr/', 'allow') AS rules(host, path, verdict)
+"""
+
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
@@ -105,3 +114,9 @@ def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups embeddings of one label whose cosine similarity is 0.93 or more."""
     found = embeddings.embedding_duplicates(_read(spark, root, "embeddings"), cosine=0.93)
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the address of every web page is allowed or blocked, and by which rule."""
+    judged = url_rules.judge_urls(_read(spark, root, "pages").select("page_id", "url"), spark.sql(URL_RULES))
+    return judged.select("page.page_id", "host", "path", "rule", "verdict")
