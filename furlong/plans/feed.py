@@ -9,11 +9,13 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from furlong.operators.keyed import first_per_key
+from furlong.operators.keyed import first_per_key, last_per_key
 from furlong.operators.rejects import as_rejects
+from furlong.schemas import MEETINGS
 from furlong.session import work_root
 from furlong.sources.calendar import DEFAULT_END, DEFAULT_START, date_spine
 from furlong.sources.feed import (DEFAULT_GROUP, GROUP_MISSING, MEETING_COLUMNS, OK,
@@ -129,4 +131,24 @@ def feed_duplicate_meetings(feed: DataFrame) -> DataFrame:
         F.col("first.feed_date").alias("first_feed_date"), "n_variants")
 
 
+def outdated_meetings(feed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Stored meetings that differ from their latest copy in the feed, with the names of the columns that do.
+
+    The first-wins load keeps what it stored first, so corrections of the feed show only
+    here. NULL and ``''`` are the same; other text is compared exactly.
+    """
+    latest = last_per_key(flatten_feed_meetings(feed).where(F.col("meeting_id").isNotNull()), ["meeting_id"], MEETING_ORDER)
+    new = latest.select("meeting_id", "load_seq", "feed_date", F.struct(*MEETING_COLUMNS).alias("new"))
+
+    def value(row: str, column: str) -> Column:
+        c = F.col(f"{row}.{column}")
+        return F.nullif(c, F.lit("")) if isinstance(MEETINGS[column].dataType, StringType) else c
+
+    old = meetings.select("meeting_id", F.struct(*MEETING_COLUMNS).alias("old"))
+    differing = F.array_compact(F.array(*[
+        F.when(~value("old", c).eqNullSafe(value("new", c)), F.lit(c)) for c in sorted(MEETING_COLUMNS) if c != "meeting_id"]))
+    return (old.join(new, "meeting_id").withColumn("changed", differing).where(F.size("changed") > 0)
+            .select("meeting_id", "load_seq", "feed_date", "changed"))
+
+
 __all__ = ["first_per_key", "ingest_feed", "feed_rejects"]

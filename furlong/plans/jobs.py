@@ -92,16 +92,27 @@ def feed_duplicate_meetings(spark, root):
     return feed_plan.feed_duplicate_meetings(_t(spark, root, "feed_payloads"))
 
 
+def outdated_meetings(spark, root):
+    """Stored meetings that the feed has since corrected, and the columns that differ."""
+    return feed_plan.outdated_meetings(_t(spark, root, "feed_payloads"), _t(spark, root, "meetings"))
+
+
 # ---------------------------------------------------------------- pages
 
 
 def race_page_keys(spark, root, start=DEFAULT_START, end=DEFAULT_END, base="",
-                   section="***"):
+                   section=""):
     """The three page addresses to fetch for each race run on the given days."""
     return page_plan.race_page_keys(_t(spark, root, "races"), _t(spark, root, "meetings"),
                                     start, end, base, section)
 
 
+def resume_page_backfill(spark, root, start=DEFAULT_START, end=DEFAULT_END, base="", section=""):
+    """Race pages of the given days that still have to be fetched, with their addresses."""
+    keys = race_page_keys(spark, root, start, end, base, section)
+    return page_plan.pages_to_fetch(keys, _t(spark, root, "race_pages"))
+
+
 def complete_page_sets(spark, root):
     """Whether each race's latest results, overview and form pages all arrived intact."""
     return page_plan.complete_page_sets(_t(spark, root, "race_pages"))
@@ -433,6 +444,28 @@ def favourite_results(spark, root):
     return build(_runners(spark, root), _t(spark, root, "races"))
 
 
+# ---------------------------------------------------------------- form, ratings and chances
+
+
+def runner_prior_form(spark, root):
+    """Every stored runner with its horse's form before that day."""
+    from furlong.plans.form import runner_prior_form as build
+    return build(_runners(spark, root), _t(spark, root, "meetings"))
+
+
+def horse_strength_ratings(spark, root):
+    """Every horse's strength by whom it beat and who beat it."""
+    from furlong.plans.ratings import horse_strength_ratings as build
+    return build(_runners(spark, root))
+
+
+def predict_race_winners(spark, root, split="2023-01-01"):
+    """The chance of winning of every runner from ``split`` on, by a model of earlier races, which is kept."""
+    from furlong.plans.winners import predict_race_winners as build
+    model = f"{fresh_folder(spark, 'winner-model')}/weights"
+    return build(spark, _runners(spark, root), _t(spark, root, "meetings"), model, split)
+
+
 # ---------------------------------------------------------------- incremental
 
 

@@ -78,11 +78,11 @@ WITH k AS (
          m.slug || '/' || r.slug AS page_slug
   FROM races r JOIN meetings m ON r.meeting_id = m.meeting_id)
 SELECT race_id, meeting_id, meeting_date, page_slug, kind, url FROM (
-  SELECT *, 'results' AS kind, '/results/***/' || page_slug AS url FROM k
+  SELECT *, 'results' AS kind, '/results//' || page_slug AS url FROM k
   UNION ALL
-  SELECT *, 'overview', '/form-guide/***/' || page_slug || '/overview' FROM k
+  SELECT *, 'overview', '/form-guide//' || page_slug || '/overview' FROM k
   UNION ALL
-  SELECT *, 'form', '/form-guide/***/' || page_slug || '/full-form' FROM k)
+  SELECT *, 'form', '/form-guide//' || page_slug || '/full-form' FROM k)
 WHERE meeting_date BETWEEN DATE '2015-01-01' AND DATE '2025-06-30'"""
 
 _USED = """
@@ -90,6 +90,15 @@ used AS (
   SELECT race_id, kind, arg_max(status, load_seq) AS status, max(load_seq) AS load_seq
   FROM race_pages GROUP BY race_id, kind)"""
 
+RESUME_PAGE_BACKFILL_SQL = f"""
+WITH keys AS ({RACE_PAGE_KEYS_SQL}),
+landed AS (
+  SELECT race_id, kind, arg_max(status, load_seq) AS last_status, count(*) AS attempts
+  FROM race_pages GROUP BY race_id, kind)
+SELECT race_id, kind, meeting_date, url, COALESCE(attempts, 0) AS attempts, last_status
+FROM keys LEFT JOIN landed USING (race_id, kind)
+WHERE last_status IS DISTINCT FROM 200"""
+
 COMPLETE_PAGE_SETS_SQL = f"""
 WITH {_USED},
 ok AS (
@@ -136,6 +145,7 @@ REFERENCE_SQL = {
     "orphan_rows": ORPHAN_ROWS_SQL,
     "missing_value_profile": MISSING_VALUE_PROFILE_SQL,
     "race_page_keys": RACE_PAGE_KEYS_SQL,
+    "resume_page_backfill": RESUME_PAGE_BACKFILL_SQL,
     "complete_page_sets": COMPLETE_PAGE_SETS_SQL,
     "page_rejects": PAGE_REJECTS_SQL,
     "page_fetch_summary": PAGE_FETCH_SUMMARY_SQL,

@@ -289,7 +289,7 @@ def races_for_dates(races: DataFrame, meetings: DataFrame, start, end) -> DataFr
 
 
 def race_page_keys(races: DataFrame, meetings: DataFrame, start, end, base: str = "",
-                   section: str = "***") -> DataFrame:
+                   section: str = "") -> DataFrame:
     """The three page addresses of every race whose meeting date is in [start, end].
 
     ``section`` is the site's path segment for the sport.
@@ -311,6 +311,18 @@ def race_page_keys(races: DataFrame, meetings: DataFrame, start, end, base: str
         "race_id", "meeting_id", "meeting_date", "page_slug", "k.kind", "k.url")
 
 
+def pages_to_fetch(keys: DataFrame, pages: DataFrame) -> DataFrame:
+    """Those of ``keys`` (from ``race_page_keys``) whose latest landed copy is missing or failed.
+
+    ``attempts`` counts the copies landed so far, and ``last_status`` is the latest one's.
+    """
+    landed = used_pages(pages).select("race_id", "kind", F.col("status").alias("last_status"), "n_copies")
+    return (keys.join(landed, ["race_id", "kind"], "left")
+            .where(~F.col("last_status").eqNullSafe(F.lit(200)))
+            .select("race_id", "kind", "meeting_date", "url",
+                    F.coalesce("n_copies", F.lit(0).cast("bigint")).alias("attempts"), "last_status"))
+
+
 def of_complete_races(rows: DataFrame, complete: DataFrame) -> DataFrame:
     """Those of ``rows`` whose race has all its pages."""
     return rows.join(complete.where("complete").select("race_id"), "race_id", "left_semi")
@@ -318,20 +330,22 @@ def of_complete_races(rows: DataFrame, complete: DataFrame) -> DataFrame:
 
 def page_set_outputs(spark: SparkSession, pages: DataFrame,
                      race_meetings: DataFrame | None = None,
-                     compat: bool = False) -> dict[str, DataFrame]:
+                     compat: bool = False, parsed: DataFrame | None = None) -> dict[str, DataFrame]:
     """What a set of landed pages contributes, race by race.
 
     ``details``: one row per complete race (with ``load_seq``); ``runners``:
     the merged raw runner rows of complete races, last row per
     (race_id, running_number); ``rejects``: incomplete races. Every output
     depends only on the pages of its own race. The completeness verdicts and
-    the parsed pages are checkpointed once and shared by all three.
+    the parsed pages are checkpointed once and shared by all three. ``parsed`` holds
+    the records of the used pages where they have been read already.
     """
     work_root(spark)
     ship_package(spark)
     complete = complete_page_sets(pages).checkpoint()
     ok = complete.where("complete").select("race_id")
-    parsed = parse_used_pages(pages).join(ok, "race_id", "left_semi").checkpoint()
+    parsed = parse_used_pages(pages) if parsed is None else parsed
+    parsed = parsed.join(ok, "race_id", "left_semi").checkpoint()
     merged = merge_runner_sources(results_from(parsed), overview_from(parsed),
                                   form_from(parsed, compat), race_meetings)
     return {

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the runner jobs, over a view named ``horse_results``."""
+"""Reference SQL (DuckDB) for the runner jobs, over views named as the tables."""
 
 from __future__ import annotations
 
@@ -155,7 +155,24 @@ SELECT NULLIF(meeting_id, '') AS meeting_id, NULLIF(race_id, '') AS race_id,
   {', '.join(s.last10(_R['last_10']))}
 FROM horse_results"""
 
+RUNNER_PRIOR_FORM_SQL = f"""
+WITH dated AS (
+  SELECT meeting_id, min({s.iso_date('date_utc')}) AS run_date FROM meetings GROUP BY meeting_id),
+runs AS (
+  SELECT {_KEY}, lower(NULLIF(name, '')) AS horse, run_date, {s.leading_int('finish_position')} AS finish
+  FROM horse_results LEFT JOIN dated USING (meeting_id)),
+days AS (SELECT DISTINCT horse, run_date FROM runs WHERE horse IS NOT NULL AND run_date IS NOT NULL),
+before AS (
+  SELECT d.horse, d.run_date, count(r.horse) AS prior_starts, count(*) FILTER (WHERE r.finish = 1) AS prior_wins,
+         count(*) FILTER (WHERE r.finish BETWEEN 1 AND 3) AS prior_places, max(r.run_date) AS last_run_date
+  FROM days d LEFT JOIN runs r ON r.horse = d.horse AND r.run_date < d.run_date GROUP BY ALL)
+SELECT {_KEY}, horse, run_date, prior_starts, prior_wins, prior_places, last_run_date,
+       CAST(run_date - last_run_date AS INTEGER) AS days_since_last_run,
+       (SELECT min(r.finish) FROM runs r WHERE r.horse = runs.horse AND r.run_date = last_run_date) AS last_finish
+FROM runs LEFT JOIN before USING (horse, run_date)"""
+
 REFERENCE_SQL = {
+    "runner_prior_form": RUNNER_PRIOR_FORM_SQL,
     "runner_finish_position": RUNNER_FINISH_POSITION_SQL,
     "runner_number_and_emergency": RUNNER_NUMBER_AND_EMERGENCY_SQL,
     "runner_barrier_age": RUNNER_BARRIER_AGE_SQL,

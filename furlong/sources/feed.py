@@ -44,10 +44,13 @@ def _body(payload: Column) -> Column:
 def _is_object(body: Column) -> Column:
     """Whether the text is one JSON object and nothing else.
 
-    Spark's reader stops after the first value and takes single quotes; as the
-    only element of an array, and with strict quotes, neither passes.
+    Spark's reader stops after the first value and takes single quotes. Text after
+    the object shows when the body stands in an array and in an object in an array:
+    a stray ``]`` closes only the first early, a stray ``}`` only the second. Strict
+    quotes settle the rest.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    alone = ((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit('[{"body":'), body, F.lit("}]"))) == 1))
     strict = F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
     return F.coalesce(alone & strict & F.json_object_keys(body).isNotNull(), F.lit(False))
 
@@ -150,7 +153,10 @@ def flatten_meetings(classified: DataFrame) -> DataFrame:
 
 
 def flatten_races(meetings: DataFrame) -> DataFrame:
-    """One raw race row per event of every flattened meeting, with its meeting id."""
+    """One raw race row per event of every flattened meeting, with its meeting id.
+
+    A number too large for its column gives NULL.
+    """
     exploded = meetings.select(
         "load_seq", "feed_date", "meeting_ordinal", F.col("meeting_id").alias("_meeting_id"),
         F.posexplode("events").alias("event_ordinal", "e"))
@@ -162,7 +168,7 @@ def flatten_races(meetings: DataFrame) -> DataFrame:
         e["slug"].alias("slug"),
         e["eventNumber"].alias("event_number"),
         e["name"].alias("name"),
-        e["distance"].cast("int").alias("distance"),
+        e["distance"].try_cast("int").alias("distance"),
         e["eventClass"].alias("event_class"),
         e["groupType"].alias("group_type"),
         e["trackType"].alias("track_type"),
@@ -172,5 +178,5 @@ def flatten_races(meetings: DataFrame) -> DataFrame:
         e["trackCondition"]["rating"].alias("track_condition_rating"),
         e["trackCondition"]["surface"].alias("track_condition_surface"),
         e["isAbandoned"].alias("is_abandoned"),
-        e["placeWinners"].cast("int").alias("place_winners"),
+        e["placeWinners"].try_cast("int").alias("place_winners"),
     )

@@ -5,10 +5,12 @@ tables are read where they lie and never copied. Reading a table merges both:
 
 * ``horse_results`` keeps the last change per key, and the given rows that no
   change covers;
-* the other tables keep every given row, and the changes that added new keys.
+* the other tables keep every given row, and for each new key the row of the
+  source that stored one first.
 
 Each change names its ``source``. A source that finds its earlier rows to be
 void withdraws them, and what other loads stored under those keys shows again.
+For that, a load also records its first row of a key that another source holds.
 Changes are numbered by a counter, so one load at a time writes to a table.
 """
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furlong import schemas
-from furlong.operators.keyed import last_per_key, new_rows
+from furlong.operators.keyed import first_per_key, last_per_key, new_rows
 
 KEYS = {
     "meetings": ["meeting_id"],
@@ -34,6 +36,7 @@ KEYS = {
 #: What a change holds besides the row itself.
 CHANGE_FIELDS = T.StructType([
     T.StructField("change_seq", T.LongType()),
+    T.StructField("held_since", T.LongType()),  # the change with which the source first stored the key
     T.StructField("source", T.StringType()),
     T.StructField("withdrawn", T.BooleanType()),
 ])
@@ -90,7 +93,9 @@ class TableStore:
 
     def _stamped(self, table: str, rows: DataFrame, source: str) -> DataFrame:
         last = self.changes(table).agg(F.max("change_seq")).first()[0] or 0
-        return rows.select(*self.schemas[table].fieldNames(), F.lit(last + 1).cast("long").alias("change_seq"),
+        number = F.lit(last + 1).cast("long")
+        since = F.coalesce("held_since", number) if "held_since" in rows.columns else number
+        return rows.select(*self.schemas[table].fieldNames(), number.alias("change_seq"), since.alias("held_since"),
                            F.lit(source).alias("source"), F.lit(False).alias("withdrawn"))
 
     # ------------------------------------------------------------ tables
@@ -98,7 +103,11 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         """The table as it stands after all loads."""
         keys, columns = self.keys[table], self.schemas[table].fieldNames()
-        changed = last_per_key(self.valid_changes(table), keys, ["change_seq"]).select(*columns)
+        if table in self.replaced:
+            changed = last_per_key(self.valid_changes(table), keys, ["change_seq"])
+        else:
+            changed = first_per_key(self.valid_changes(table), keys, ["held_since", "source"])
+        changed = changed.select(*columns)
         if table not in self.given:
             return changed
         given = self.given[table].select(*columns)
@@ -107,9 +116,17 @@ class TableStore:
         return given.unionByName(changed)
 
     def insert_if_absent(self, table: str, batch: DataFrame, order: list[str], source: str = "load") -> None:
-        """Adds the batch's first row per key for keys that the table does not hold."""
+        """Adds the batch's first row per key for keys that the table does not hold.
+
+        Under a key that only another source holds, the row is recorded too, and shows
+        if that source withdraws its own.
+        """
+        keys = self.keys[table]
         columns = dict.fromkeys([*self.schemas[table].fieldNames(), *order])
-        rows = new_rows(self.read(table), batch.select(*columns), self.keys[table], order)
+        held = self.valid_changes(table).where(F.col("source") == source).select(*keys)
+        if table in self.given:
+            held = held.unionByName(self.given[table].select(*keys))
+        rows = new_rows(held, batch.select(*columns), keys, order)
         self.write_changes(table, self._stamped(table, rows, source))
 
     def upsert(self, table: str, rows: DataFrame, source: str = "load") -> None:
@@ -120,17 +137,16 @@ class TableStore:
         """Makes ``rows`` all that ``source`` says about ``races`` (column race_id).
 
         Its earlier rows of these races are replaced, or withdrawn if ``rows`` lacks
-        their key. Where given rows win, keys held by the given table or by another
-        source are left alone.
+        their key. Where the first row wins, keys of the given table are left alone, and
+        a restated row keeps its place among the sources.
         """
-        keys, valid = self.keys[table], self.valid_changes(table)
+        keys = self.keys[table]
+        own = self.valid_changes(table).where(F.col("source") == source).join(races, "race_id", "left_semi")
         if table not in self.replaced:
-            held = valid.where(F.col("source") != source).select(*keys)
             if table in self.given:
-                held = held.unionByName(self.given[table].select(*keys))
-            rows = rows.join(held, keys, "left_anti")
+                rows = rows.join(self.given[table].select(*keys), keys, "left_anti")
+            rows = rows.join(own.select(*keys, "held_since"), keys, "left")
         now = self._stamped(table, rows, source)
-        gone = (valid.where(F.col("source") == source).join(races, "race_id", "left_semi")
-                .join(rows.select(*keys), keys, "left_anti"))
+        gone = own.join(rows.select(*keys), keys, "left_anti")
         gone = self._stamped(table, gone, source).withColumn("withdrawn", F.lit(True))
         self.write_changes(table, now.unionByName(gone))

@@ -198,6 +198,9 @@ HAND_PAYLOADS = [
     ('{"data": {"meetingsGrouped": [{"group": "Australia", "meetings": [{"id": "3"}]},'
      ' {"group": "australia", "meetings": [{"id": "4"}, {"id": "5"}]}]}}', "ok", 1),
     ("{oops", "bad_json", 0),
+    *[('{"data": {"meetingsGrouped": [{"group": "Australia", "meetings": [{"id": "7"}]}]}}' + tail, status, n)
+      for tail, status, n in [("]", "bad_json", 0), ("] text", "bad_json", 0), ("}", "bad_json", 0), ("} ]", "bad_json", 0),
+                              (" {}", "bad_json", 0), (", 1", "bad_json", 0), (" \n", "ok", 1)]],
     ("[1, 2]", "bad_json", 0),
     ('{"errors": [{"message": "x"}], "data": {"meetingsGrouped": '
      '[{"group": "Australia", "meetings": [{"id": "6"}]}]}}', "errors", 1),
@@ -221,5 +224,33 @@ def test_hand_built_payloads(spark):
            for r in feed_plan.classify_feed_payloads(feed).collect()}
     assert got == {i: (s, n) for i, (_, s, n) in enumerate(HAND_PAYLOADS)}
     flat = feed_plan.flatten_feed_meetings(feed).orderBy("load_seq", "meeting_ordinal")
-    assert [r.meeting_id for r in flat.collect()] == ["1", "2", "3"]
+    assert [r.meeting_id for r in flat.collect()] == ["1", "2", "3", "7"]
     assert flat.where("meeting_id = '2'").first().address is None
+
+
+def test_oversized_numbers_become_null_and_the_rest_loads(spark):
+    import datetime as dt
+    event = '{"id": "r%d", "distance": %s, "placeWinners": %s}'
+    payload = '{"data": {"meetingsGrouped": [{"group": "Australia", "meetings": [{"id": "m", "events": [%s, %s]}]}]}}' % (
+        event % (1, "3e9", "-1e300"), event % (2, "1200", "3"))  # a made-up response with numbers beyond any column
+    feed = spark.createDataFrame([(dt.date(2020, 1, 1), payload, 1)], "feed_date date, payload string, load_seq bigint")
+    store = TableStore(spark, fresh_folder(spark, "test-oversized"))
+    races = feed_plan.ingest_feed(spark, feed, store)["races"].collect()
+    assert {(r.race_id, r.distance, r.place_winners) for r in races} == {("r1", None, None), ("r2", 1200, 3)}
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_outdated_meetings_match_a_plain_comparison(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    latest = {m[3]: m for m in sorted(flattened(folder)[0], key=lambda m: (m[0], m[2]))}
+    names, expected = [c for c, _ in MEETING_FIELDS], []
+    for row in pq.read_table(os.path.join(folder, "meetings.parquet")).to_pylist():
+        new = latest.get(row["meeting_id"])
+        if new is None or row["meeting_id"] is None:
+            continue
+        changed = sorted(c for c, v in zip(names, new[3:], strict=True) if (row[c] if row[c] != "" else None) != (v if v != "" else None))
+        if changed:
+            expected.append((row["meeting_id"], new[0], str(new[1]), tuple(changed)))
+    got = [(r[0], r[1], str(r[2]), r[3]) for r in rows_of_spark(jobs.outdated_meetings(spark, folder))]
+    assert expected or folder_fixture == "odd"
+    assert_same_rows(got, expected, "outdated")

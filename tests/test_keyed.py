@@ -58,6 +58,29 @@ def test_restated_races_bring_back_what_they_had_replaced(spark):
     assert _names(store) == [("q", "1", "other load"), ("r", "1", "given"), ("r", "2", "c")]
 
 
+def test_first_rows_of_other_sources_show_again_after_a_withdrawal(spark):
+    def details(*rows):
+        return spark.createDataFrame([(r, *[text] * 7, 1) for r, text in rows],
+                                     ", ".join(f"{c} string" for c in RACE_DETAILS.fieldNames()) + ", load_seq bigint")
+
+    def now():
+        return {(r.race_id, r.total_prize) for r in store.read("race_details").collect()}
+
+    store = TableStore(spark, fresh_folder(spark, "test-withdrawn"), {"race_details": details(("g", "given")).drop("load_seq")})
+    races = spark.createDataFrame([("r",), ("g",)], "race_id string")
+    store.restate("race_details", races, details(("r", "stream"), ("g", "stream")), "stream")
+    for _ in range(2):
+        store.insert_if_absent("race_details", details(("r", "batch"), ("q", "batch"), ("g", "batch")), ["load_seq"])
+    assert now() == {("g", "given"), ("r", "stream"), ("q", "batch")}
+    store.restate("race_details", races, details(("r", "stream again")), "stream")
+    assert now() == {("g", "given"), ("r", "stream again"), ("q", "batch")}  # it keeps its place
+    store.restate("race_details", races, details(), "stream")
+    assert now() == {("g", "given"), ("r", "batch"), ("q", "batch")}
+    store.restate("race_details", races, details(("r", "late")), "stream")
+    assert now() == {("g", "given"), ("r", "batch"), ("q", "batch")}
+    assert store.changes("race_details").count() == 6
+
+
 def test_store_declares_tables_once_and_inserts_only_new_keys(spark):
     stored = spark.createDataFrame([("r1", *["old"] * 7)], RACE_DETAILS)
     store = TableStore(spark, fresh_folder(spark, "test-store-keys"), {"race_details": stored})
