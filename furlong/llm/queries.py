@@ -34,8 +34,8 @@ def _sha256(data: Column) -> Column:
     return F.sha2(data.cast("binary"), 256)
 
 
-def _of_kind(kind: str):
-    return lambda span: span["kind"] == kind
+def _of_kind(*kinds: str):
+    return lambda span: span["kind"].isin(*kinds)
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -45,13 +45,19 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and places of assigned secrets, access keys and hexadecimal strings in every document."""
+    """Places of all credentials in every document, and counts and a digest of the three basic kinds.
+
+    The basic kinds are assigned secrets, access keys and hexadecimal strings.
+    """
     found = secrets.find_secrets(_read(spark, root, "documents"))
-    counts = [F.size(F.filter("spans", _of_kind(k))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
-    places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return (found.select("doc_id", *counts, places.alias("spans"))
-            .withColumn("base_sha256", _sha256(F.col("spans")))
-            .select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"))
+    basic = [r.kind for r in secrets.BASE_RULES]
+    counts = [F.size(F.filter("spans", _of_kind(k))).cast("long").alias(f"n_{k}") for k in basic]
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *counts, _sha256(places(F.filter("spans", _of_kind(*basic)))).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:

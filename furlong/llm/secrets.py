@@ -5,6 +5,9 @@ a batch of texts first gets an inverted index from trigram to texts. Every rule
 is turned into a Boolean query over the trigrams that any match must hold; the
 index answers it by uniting and intersecting postings, and only the texts that
 remain are searched. A rule without mandatory trigrams searches every text.
+
+The index folds A-Z only. Where a rule ignores case beyond ASCII, letters with
+further variants (an s may be a long s) are left out of its query.
 """
 
 from __future__ import annotations
@@ -39,12 +42,42 @@ class Rule:
 
 #: Assigned passwords and keys, cloud access keys, and long hexadecimal strings. A match of the
 #: last one is a whole run of digits, so asking for 16 in the pattern finds the same runs sooner.
-RULES = (
+BASE_RULES = (
     Rule("assign", r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+#: Credentials that their issuers give a fixed, documented form.
+TOKEN_RULES = (
+    Rule("temporary_access", r"\b(?:ASIA|ABIA|ACCA)[A-Z0-9]{16}\b"),
+    Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("github_fine", r"\bgithub_pat_[A-Za-z0-9_]{82}"),
+    Rule("gitlab", r"\bglpat-[A-Za-z0-9_-]{20,}"),
+    Rule("slack", r"\bxox[abeprs]-[A-Za-z0-9-]{10,}"),
+    Rule("slack_hook", r"https://hooks\.slack\.com/services/([A-Za-z0-9]+/[A-Za-z0-9]+/[A-Za-z0-9]+)", 1),
+    Rule("google_api", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("google_client", r"\bGOCSPX-[A-Za-z0-9_-]{28}"),
+    Rule("stripe", r"\b[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
+    Rule("square", r"\bsq0(?:atp|csp)-[A-Za-z0-9_-]{22,}"),
+    Rule("shopify", r"\bshp(?:at|ca|pa|ss)_[A-Fa-f0-9]{32}"),
+    Rule("sendgrid", r"\bSG\.[A-Za-z0-9_-]{22}\.[A-Za-z0-9_-]{43}"),
+    Rule("mailgun", r"\bkey-[a-f0-9]{32}\b"),
+    Rule("mailchimp", r"\b[a-f0-9]{32}-us[0-9]{1,2}\b"),
+    Rule("npm", r"\bnpm_[A-Za-z0-9]{36}"),
+    Rule("pypi", r"\bpypi-AgE[A-Za-z0-9_-]{50,}"),
+    Rule("docker", r"\bdckr_pat_[A-Za-z0-9_-]{27}"),
+    Rule("digitalocean", r"\bdo[opr]_v1_[a-f0-9]{64}"),
+    Rule("databricks", r"\bdapi[a-f0-9]{32}\b"),
+    Rule("azure_storage", r"(?i:AccountKey)=([A-Za-z0-9+/]{86}==)", 1),
+    Rule("telegram", r"\b[0-9]{8,10}:AA[A-Za-z0-9_-]{33}"),
+    Rule("huggingface", r"\bhf_[A-Za-z]{34}"),
+    Rule("json_web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----([^-]{32,})", 1),
+    Rule("url_password", r"\b(?ai:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s:/@]+:([^\s:/@]+)@", 1),
+)
+RULES = BASE_RULES + TOKEN_RULES
+
 SPANS = "spans array<struct<kind:string,start:int,end:int,value_start:int,value_end:int>>"
 
 # A query is True (any text), a trigram, or a tuple ("and" | "or", queries).
@@ -63,23 +96,28 @@ def _holds(strings: set[str]):
     return ("or", tuple(each))
 
 
-def _strings_or_query(code, value):
+def _folds(letter: int, flags: int) -> bool:
+    """Whether folding A-Z covers all that a letter of the pattern may match."""
+    return not flags & re.IGNORECASE or (letter < 128 and (flags & re.ASCII or chr(letter).lower() not in "iks"))
+
+
+def _strings_or_query(code, value, flags):
     """The strings a parsed item stands for, if they are few, else what its matches must hold."""
     if code is op.LITERAL:
-        return {chr(value)}, True
-    if code is op.IN and len(value) <= 4 and all(c is op.LITERAL for c, _ in value):
+        return ({chr(value)} if _folds(value, flags) else None), True
+    if code is op.IN and len(value) <= 8 and all(c is op.LITERAL and _folds(v, flags) for c, v in value):
         return {chr(v) for _, v in value}, True
     if code is op.SUBPATTERN:
-        return _sequence(value[-1])
+        return _sequence(value[-1], (flags | value[1]) & ~value[2])
     if code is op.BRANCH:
-        parts = [_sequence(p) for p in value[1]]
+        parts = [_sequence(p, flags) for p in value[1]]
         if all(s is not None for s, _ in parts) and sum(len(s) for s, _ in parts) <= MOST_STRINGS:
             return set().union(*(s for s, _ in parts)), True
         queries = [q if s is None else _holds(s) for s, q in parts]
         return None, True if any(q is True for q in queries) else ("or", tuple(queries))
     if code in (op.MAX_REPEAT, op.MIN_REPEAT):
         least, most, item = value
-        strings, query = _sequence(item)
+        strings, query = _sequence(item, flags)
         if (least, most) == (0, 1) and strings is not None:
             return strings | {""}, True
         if (least, most) == (1, 1):
@@ -88,11 +126,11 @@ def _strings_or_query(code, value):
     return (({""}, True) if code is op.AT else (None, True))
 
 
-def _sequence(items):
+def _sequence(items, flags):
     """Strings that a sequence of parsed items stands for exactly, or None and a query."""
     run, query, exact = {""}, True, True
     for code, value in items:
-        strings, held = _strings_or_query(code, value)
+        strings, held = _strings_or_query(code, value, flags)
         if strings is not None and len(run) * len(strings) <= MOST_STRINGS:
             run = {a + b for a in run for b in strings}
             continue
@@ -103,7 +141,8 @@ def _sequence(items):
 
 def trigram_query(pattern: str):
     """What the trigrams of a text must fulfil for ``pattern`` to match it; True if anything may."""
-    strings, query = _sequence(_parser.parse(pattern))
+    parsed = _parser.parse(pattern)
+    strings, query = _sequence(parsed, parsed.state.flags)
     return query if strings is None else _holds(strings)
 
 
@@ -130,7 +169,9 @@ class TrigramIndex:
         ends = np.cumsum([len(t) + 2 for t in texts])
         rows, found = np.searchsorted(ends, at, "right"), found[at]
         self.size = len(texts)
-        self.postings = {t: np.unique(rows[found == i]) for i, t in enumerate(self.wanted, 1)}
+        pairs = np.unique(found.astype(np.int64) * self.size + rows)
+        ends = np.searchsorted(pairs, np.arange(1, len(self.wanted) + 2) * self.size)
+        self.postings = {t: pairs[ends[i]:ends[i + 1]] % self.size for i, t in enumerate(self.wanted)}
 
     def search(self, query) -> np.ndarray:
         if query is True:
@@ -165,8 +206,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id`` and ``spans`` for every row of ``docs``; a text without secrets has no spans.
 
     Positions are code points, ends exclusive; ``value_start`` and ``value_end``
-    frame the secret itself within its match. A null text counts as empty. Only
-    doc_id and text are read.
+    frame the secret itself within its match. Spans of different rules may overlap.
+    A null text counts as empty. Only doc_id and text are read.
     """
     ship_package(docs.sparkSession)
     queries = [trigram_query(r.pattern) for r in rules]

@@ -65,10 +65,11 @@ def test_secrets_match_a_plain_search(spark):
     parts = ["password", "PASSWD", "api_key", "apikey", "Token", "ſecret", "secret", "=", ": ", '"', "'", " ", "é", "AKIA",
              "ABCDEFGH12345678", "0123456789abcdef", "deadbeefdeadbeef99", "xyz/+_.=-abc", "x", "\n"]
     rows = ODD + [(i + 10, "".join(rng.choices(parts, k=25))) for i in range(400)]
-    got = {r.doc_id: [tuple(s)[:3] for s in r.spans] for r in secrets.find_secrets(table(spark, rows)).collect()}
+    found = secrets.find_secrets(table(spark, rows), secrets.BASE_RULES).collect()
+    got = {r.doc_id: [tuple(s)[:3] for s in r.spans] for r in found}
     for i, text in rows[10:]:
         want = [(k, *m.span()) for k, p, g, n in (
-            ("assign", secrets.RULES[0].pattern, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16))
+            ("assign", r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16))
             for m in re.finditer(p, text) if len(m[g]) >= n]
         assert got[i] == sorted(want, key=lambda s: s[1]), text
     masked = secrets.mask_secrets(table(spark, [(1, "token: abcdefabcdef0123456789"), (2, None)])).collect()
