@@ -18,8 +18,7 @@ from furlong.sources.tables import table_path
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, queries.train_quality(spark, sf_dir))
-    return scored.filter(scored["score"] >= queries.QUALITY_THRESHOLD).select(*docs.columns)
+    return quality.drop_low_quality(docs, queries.train_quality(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

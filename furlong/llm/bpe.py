@@ -152,7 +152,8 @@ class Numbered(dict):
 class BpeEncoder:
     """Encodes texts, remembering the ids of the words it has met."""
 
-    MOST_WORDS = 400_000
+    #: Words are forgotten beyond these; the second bounds long ones, as in text without spaces.
+    MOST_WORDS, MOST_IDS = 400_000, 4_000_000
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         import regex
@@ -168,7 +169,7 @@ class BpeEncoder:
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """For every text its ids as little-endian unsigned 32-bit integers."""
-        if len(self.words) > self.MOST_WORDS:
+        if len(self.words) > self.MOST_WORDS or len(self.ids) > self.MOST_IDS:
             self._forget()
         number = self.words.__getitem__
         texts = [np.array(list(map(number, self.split(t.decode()))), np.uint32) for t in texts]
@@ -215,8 +216,12 @@ def encode_documents(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN)
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
-    """``encoded`` with a column ``text_bytes``: the bytes that ``ids`` stand for; null ids stay null."""
+    """``encoded`` with a column ``text_bytes``: the bytes that ``ids`` stand for; null ids stay null.
+
+    An older column of that name gives way.
+    """
     ship_package(encoded.sparkSession)
+    encoded = encoded.drop("text_bytes")
     path = rank_path(ranks)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
 

@@ -65,7 +65,8 @@ class WordTokenizer:
     Ids are little-endian unsigned 32-bit integers.
     """
 
-    MOST_WORDS = 500_000
+    #: Words are forgotten beyond these; the second bounds long ones, as in text without spaces.
+    MOST_WORDS, MOST_BYTES = 500_000, 32 << 20
 
     def __init__(self, path: str):
         import regex
@@ -75,6 +76,7 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.split = regex.compile(WORD_PARTS).findall
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
         self.parts = _Parts(self.tokenizer)
 
     def _word(self, word: bytes) -> bytes:
@@ -89,10 +91,11 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [t.split() for t in texts]
-        if len(self.known) > self.MOST_WORDS:
-            self.known, self.parts = {}, _Parts(self.tokenizer)
+        if len(self.known) > self.MOST_WORDS or self.held > self.MOST_BYTES:
+            self.known, self.parts, self.held = {}, _Parts(self.tokenizer), 0
         for w in set().union(*words).difference(self.known):
             self.known[w] = self._word(w)
+            self.held += len(w) + len(self.known[w])
         look_up = self.known.__getitem__
         return [b"".join(map(look_up, w)) for w in words]
 

@@ -9,11 +9,11 @@ and their weights are averaged. A score is one sparse dot product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm.batches import SLICE_BYTES, hash_sample, text_slices, texts_of
@@ -123,10 +123,9 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``rows`` ids and labels
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` with a column ``score`` between 0 and 1; null and empty texts get what the bias alone gives."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))  # 2**BITS + 1 numbers
+def _scorer(spark: SparkSession, weights: np.ndarray) -> Callable[[str], Column]:
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(weights.astype(np.float32))  # 2**BITS + 1 numbers
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -140,7 +139,20 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 found.append(1 / (1 + np.exp(-np.clip(sums + w[-1], -30, 30))))
             yield pa.array(np.concatenate(found))
 
-    return docs.withColumn("score", score("text"))
+    return score
+
+
+def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``docs`` with a column ``score`` between 0 and 1; null and empty texts get what the bias alone gives.
+
+    An older column of that name gives way.
+    """
+    return docs.withColumn("score", _scorer(docs.sparkSession, weights)("text"))
+
+
+def drop_low_quality(docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores ``threshold`` or more."""
+    return docs.filter(_scorer(docs.sparkSession, weights)("text") >= threshold)
 
 
 def held_out(doc_id: Column) -> Column:
