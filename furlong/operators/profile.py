@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], name_col: str = "column",
@@ -27,40 +29,38 @@ WHITE_SPACE_CODE_POINTS = [9, 10, 11, 12, 13, 32, 133, 160, 5760, 8192, 8193,
                            8239, 8287, 12288]
 
 
-def is_blank(c) -> F.Column:
-    """Non-empty text made only of white space (Unicode included).
+#: Columns counted in one aggregate; more would not fit into compiled code.
+COLUMN_GROUP = 12
 
-    The pattern is only tried on values whose first character is white
+
+def _column_counts(field: StructField) -> str:
+    """SQL for one column's name and counts, as a struct.
+
+    White space alone is only looked for in values whose first character is white
     space, so ordinary values cost one code-point lookup.
     """
-    starts_blank = F.ascii(c).isin(*WHITE_SPACE_CODE_POINTS)
-    return F.when(starts_blank, c.rlike(r"^(?U)\s+$")).otherwise(F.lit(False))
+    column = "`" + field.name.replace("`", "``") + "`"
+    empty = blank = "0L"
+    if isinstance(field.dataType, StringType):
+        starts_blank = f"ascii({column}) IN ({', '.join(map(str, WHITE_SPACE_CODE_POINTS))})"
+        empty = f"count_if({column} = '')"
+        blank = f"count_if(CASE WHEN {starts_blank} THEN {column} RLIKE r'^(?U)\\s+$' END)"
+    name = field.name.replace("'", "\\'")
+    return (f"struct('{name}' AS column_name, count(*) AS n_rows, count_if({column} IS NULL) AS n_null, "
+            f"{empty} AS n_empty, {blank} AS n_blank)")
 
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, exact '' and non-empty all-white-space values.
 
-    Every row is turned into one (column, value) cell per column and the cells
-    are counted per column. Each task combines its cells into at most one row
-    per column before the shuffle, so the exchange carries a few rows per
-    task whatever the table size. Non-text values are compared as text, and
-    text made from a number, date or flag is never '' or blank.
+    Some columns at a time are counted in one aggregate over a scan of just these
+    columns; each task sends a single row. Only text can be '' or blank.
     """
     parts = []
     for table, df in tables.items():
-        cells = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            for c in df.columns])
-        long = df.select(F.explode(cells).alias("cell")).select("cell.*")
-        v = F.col("value")
-        counted = long.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(v.isNull()).alias("n_null"),
-            F.count_if(v == "").alias("n_empty"),
-            F.count_if(is_blank(v)).alias("n_blank"))
-        parts.append(counted.select(F.lit(table).alias("table_name"), "column_name", "n_rows",
-                                    "n_null", "n_empty", "n_blank"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        fields = df.schema.fields
+        for first in range(0, len(fields), COLUMN_GROUP):
+            counts = ", ".join(map(_column_counts, fields[first:first + COLUMN_GROUP]))
+            parts.append(df.agg(F.expr(f"array({counts})").alias("counts"))
+                         .select(F.lit(table).alias("table_name"), F.inline("counts")))
+    return reduce(DataFrame.unionByName, parts)
