@@ -12,10 +12,12 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from furlong.plans import jobs
 from furlong.plans import pages as P
 from furlong.plans.pages import FORM_GRID_LABELS
-from furlong.schemas import FORM_GRID_COLUMNS, RACE_PAGES
+from furlong.schemas import FORM_GRID_COLUMNS, RACE_DETAILS, RACE_PAGES
 from furlong.session import fresh_folder, ship_package
 from furlong.sources.pages import parse_used_pages
 from furlong.sources.store import TableStore
@@ -313,8 +315,24 @@ def test_races_for_dates_keeps_readable_dates_in_range(spark):
         {**blank_r, "race_id": "r2", "meeting_id": "m2", "slug": "race-1"},
         {**blank_r, "race_id": "r3", "meeting_id": "m3", "slug": "race-1"},
         {**blank_r, "race_id": "r4", "meeting_id": "zz", "slug": "race-1"}], RACES)
-    keys = P.race_page_keys(races, meetings, "2020-01-01", "2020-12-31", "https://host")
+    keys = P.race_page_keys(races, meetings, "2020-01-01", "2020-12-31", "https://host", "turf")
     got = sorted((r.race_id, r.kind, r.url) for r in keys.collect())
-    assert got == [("r1", "form", "https://host/form-guide/***/a/race-1/full-form"),
-                   ("r1", "overview", "https://host/form-guide/***/a/race-1/overview"),
-                   ("r1", "results", "https://host/results/***/a/race-1")]
+    assert got == [("r1", "form", "https://host/form-guide/turf/a/race-1/full-form"),
+                   ("r1", "overview", "https://host/form-guide/turf/a/race-1/overview"),
+                   ("r1", "results", "https://host/results/turf/a/race-1")]
+
+
+def test_unmatched_names_are_result_runners_without_a_side_row(hand_pages):
+    parsed = parse_used_pages(hand_pages)
+    rows = P.unmatched_runner_names(P.results_from(parsed), P.overview_from(parsed).where("name <> 'Paper Kite'"),
+                                    P.form_from(parsed), P.complete_page_sets(hand_pages)).collect()
+    assert sorted(map(tuple, rows)) == [("R1", 0, "Paper Kite", False, True), ("R1", 1, "Ives", False, False),
+                                        ("R1", 2, "Unnumbered", False, False)]
+
+
+def test_details_of_complete_races_load_behind_stored_ones(spark, hand_pages, tmp_path):
+    other = hand_pages.where("race_id = 'R1'").withColumn("race_id", F.lit("R0"))
+    hand_pages.unionByName(other).write.parquet(f"{tmp_path}/race_pages.parquet")
+    spark.createDataFrame([("R0", *["stored"] * 7)], RACE_DETAILS).write.parquet(f"{tmp_path}/race_details.parquet")
+    rows = {r.race_id: (r.total_prize, r.winning_time, r.first_prize) for r in jobs.load_race_details(spark, str(tmp_path)).collect()}
+    assert rows == {"R0": ("stored",) * 3, "R1": ("$35,000", "1:09.45", None)}
