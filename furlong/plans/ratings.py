@@ -20,7 +20,7 @@ from furlong.session import work_root
 MEMORY = 4
 #: No strength is farther from the exact one than the largest gradient, because every
 #: row of the inverted second derivative adds up to 1 at most.
-PRECISION = 2e-4
+PRECISION = 5e-4
 ROUNDS = 200
 
 
