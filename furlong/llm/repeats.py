@@ -8,20 +8,22 @@ piece is an anchor that brings equal windows together without comparing texts:
 2. anchors that occur once in the corpus can't belong to a repeat and are dropped;
 3. the passages around the others are cut from the texts, and equal ones that
    meet in one batch are settled there, as all but the first start later;
-4. passages with the same anchor meet in one shard, where an index finds every
-   window that also starts earlier;
+4. the other passages are put in order of their anchors and cut into shards of like
+   size, where an index finds every window that also starts earlier;
 5. the documents get back the ranges that those windows cover.
 
 Common anchors and passages are combined before each shuffle, so a passage that
 very many documents share costs a row per batch. Where the shared text ends, though,
-every document's passage differs. Anchors with very many runs are therefore left out
-of steps 3 and 4: their windows meet one by one, by a hash of the whole window, and
-of equal ones in a batch only the first is sent. The texts are shuffled once.
+every document's passage differs, and one anchor may fill several shards. The first
+and the last anchor of a shard, which may go on in the next one, and anchors too
+large for an index are therefore compared once more: their windows meet by a hash of
+the whole window, and of equal ones in a shard only the first is sent. All of an
+anchor's passages go the same way. The texts are shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,20 +35,16 @@ from pyspark.sql import functions as F
 from furlong.llm.batches import binary_array, text_slices
 from furlong.session import ship_package
 
-#: Units that a shard indexes at a time; three ranks below this fit into one 64-bit key.
+#: Units that are searched for anchors at a time.
+SCAN_UNITS = 1 << 20
+#: Units that a shard indexes at a time; three ranks below twice this fit into one 64-bit key.
 INDEX_UNITS = 1 << 20
 
-#: An anchor with about this many runs is common: its passages could fill an index alone.
-COMMON_RUNS = 4096
-#: Common anchors are counted in one of so many texts.
-SAMPLE = 32
-
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OTHER_ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Stands for a missing doc_id.
 NO_ID = -(1 << 63)
 
-#: A whole window has its hash as anchor, and 8 bytes of a second hash, less than any text, as passage.
 PASSAGES = "anchor long, id long, mark long, first long, stop long, passage binary"
 
 
@@ -74,8 +72,8 @@ def anchor_runs(hashes: np.ndarray, sizes: np.ndarray, window: int, piece: int)
     reach = window - piece + 1
     ends = np.cumsum(sizes)
     found = []
-    for begin in range(0, max(0, len(hashes) - reach + 1), INDEX_UNITS):
-        part = hashes[begin:begin + INDEX_UNITS + reach - 1]
+    for begin in range(0, max(0, len(hashes) - reach + 1), SCAN_UNITS):
+        part = hashes[begin:begin + SCAN_UNITS + reach - 1]
         low = part & ~np.uint64(0x1FFFFFF) | np.arange(len(part), dtype=np.uint64)
         span = 1
         while 2 * span <= reach:
@@ -134,25 +132,6 @@ def _repeated(anchors: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.shiftright("place", 2)).alias("runs")))
 
 
-def common_anchors(rows: DataFrame, units: Units) -> np.ndarray:
-    """The anchors with about ``COMMON_RUNS`` runs or more in different texts, in order, from a sample of the texts.
-
-    They only decide how windows are compared, so the sample has no influence on the result.
-    """
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in text_slices(batch):
-                texts = list(dict.fromkeys(texts))  # copies of a text have equal passages
-                found, times = np.unique(anchor_runs(*units.hashes(texts), units.window, units.piece)[2], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["anchor", "times"])
-
-    texts = rows.filter(F.pmod("mark", F.lit(SAMPLE)) == 0).select("text")
-    common = (texts.mapInArrow(scan, "anchor long, times long").groupBy("anchor")
-              .agg(F.sum("times").alias("times")).filter(F.col("times") * SAMPLE >= COMMON_RUNS))
-    return np.sort(common.select("anchor").toArrow()["anchor"].to_numpy())
-
-
 def whole_windows(hashes: np.ndarray, at: np.ndarray, window: int, piece: int) -> tuple[np.ndarray, np.ndarray]:
     """Two hashes of each window that starts at ``at``, from those of the pieces that cover it."""
     one, two = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
@@ -164,76 +143,26 @@ def whole_windows(hashes: np.ndarray, at: np.ndarray, window: int, piece: int) -
     return one.view(np.int64), two.view(np.int64)
 
 
-def _window_rows(part: pa.RecordBatch, hashes: np.ndarray, runs: list[tuple], units: Units,
-                 before: tuple[np.ndarray, np.ndarray]) -> Generator[pa.RecordBatch, None, tuple[np.ndarray, np.ndarray]]:
-    """The windows of a slice's ``runs`` (row, the text's begin, first windows, counts), and those known to be repeats.
-
-    ``before`` has both hashes of the windows that the batch has sent so far, in order; returns it with the new ones.
-    """
-    row, begin, first, count = (np.concatenate(x) for x in zip(
-        *((np.full(len(f), r), np.full(len(f), b), f, n) for r, b, f, n in runs), strict=True))
-    of = np.repeat(np.arange(len(row)), count)
-    start = first[of] + np.arange(len(of)) - (np.cumsum(count) - count)[of]
-    key, check = whole_windows(hashes, begin[of] + start, units.window, units.piece)
-    row = row[of]
-    _, head, group = np.unique(key, return_index=True, return_inverse=True)
-    later = (head[group] != np.arange(len(key))) & (check == check[head[group]])
-    if len(before[0]):
-        at = np.minimum(np.searchsorted(before[0], key), len(before[0]) - 1)
-        later |= (before[0][at] == key) & (before[1][at] == check)
-    fresh = head[~later[head]]
-    sent = [np.concatenate([b, x[fresh]]) for b, x in zip(before, (key, check), strict=True)]
-    order = np.argsort(sent[0], kind="stable")
-    before = sent[0][order], sent[1][order]
-    ids, marks = (part.column(c).to_numpy() for c in ("id", "mark"))
-
-    def rows(key, row, first, stop, passage) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*map(pa.array, (key, ids[row], marks[row], first, stop)), passage],
-                                          ["anchor", "id", "mark", "first", "stop", "passage"])
-
-    sent = np.flatnonzero(~later)
-    for i in range(0, len(sent), 100_000):
-        s = sent[i:i + 100_000]
-        yield rows(key[s], row[s], start[s], start[s] + units.window,
-                   binary_array(check[s].tobytes(), 8 * np.arange(len(s) + 1)))
-    known = np.flatnonzero(later)
-    if len(known):
-        row, start, key = row[known], start[known], key[known]
-        new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)]))
-        last = np.append(new[1:], len(row)) - 1
-        yield rows(key[new] ^ ids[row[new]], row[new], start[new], start[last] + units.window, pa.nulls(len(new), pa.binary()))
-    return before
-
-
-def _passages(rows: DataFrame, units: Units, common: np.ndarray) -> DataFrame:
-    """The text of every run, and the windows of runs with a ``common`` anchor.
-
-    What is known to start earlier in its batch has a null text.
-    """
+def _passages(rows: DataFrame, units: Units) -> DataFrame:
+    """The text of every run; what is known to start earlier in its batch has a null text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pc.sort_indices(batch, [("id", "ascending"), ("mark", "ascending")]))
             seen: set[tuple[int, bytes]] = set()
-            sent = np.empty(0, np.int64), np.empty(0, np.int64)
             last = None
             for part, texts in text_slices(batch):
                 hashes, sizes = units.hashes(texts)
-                out, windows = [], []
-                for row, (text, begin, i, mark, runs) in enumerate(zip(
+                out = []
+                for text, begin, i, mark, runs in zip(
                         texts, (np.cumsum(sizes) - sizes).tolist(), part.column("id").to_pylist(),
-                        part.column("mark").to_pylist(), part.column("runs"), strict=True)):
+                        part.column("mark").to_pylist(), part.column("runs"), strict=True):
                     if (i, mark) == last:
                         continue  # a repeated row
                     last, settled = (i, mark), [0, 0]
                     places = np.unique(runs.values.to_numpy())
                     first, stop = places >> 24, (places >> 24) + (places & 0xFFF) + units.window - 1
                     anchors = hashes[begin + first + (places >> 12 & 0xFFF)].view(np.int64)
-                    if len(common):
-                        many = common[np.minimum(np.searchsorted(common, anchors), len(common) - 1)] == anchors
-                        if many.any():
-                            windows.append((row, begin, first[many], places[many] & 0xFFF))
-                            anchors, first, stop = anchors[~many], first[~many], stop[~many]
                     spans = list(zip(first.tolist(), stop.tolist(), strict=True))
                     for anchor, (a, b), passage in zip(anchors.tolist(), spans, units.cut(text, spans), strict=True):
                         if (anchor, passage) not in seen:
@@ -252,75 +181,111 @@ def _passages(rows: DataFrame, units: Units, common: np.ndarray) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)],
                         ["anchor", "id", "mark", "first", "stop", "passage"])
-                if windows:
-                    sent = yield from _window_rows(part, hashes, windows, units, sent)
 
     return rows.mapInArrow(cut, PASSAGES)
 
 
-def _earlier(passages: DataFrame, units: Units) -> DataFrame:
-    """``id, mark, start, stop``: ranges covered by windows that also start earlier."""
+def _stretches(row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of each stretch of windows that follow one another in a row."""
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
+    new = np.flatnonzero(new)
+    return new, np.append(new[1:], len(row))[:len(new)] - 1
+
 
-    def ranges(*columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(list(columns), ["id", "mark", "start", "stop"])
+def in_shards(passages: DataFrame) -> DataFrame:
+    """Passages in order of anchor and place, cut where the shards are of like size, be it within an anchor."""
+    order = ["anchor", "id", "mark", "first"]
+    return passages.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    def search(table: pa.Table) -> pa.RecordBatch:
-        anchor, ids, marks, first = (table[c].to_numpy() for c in ("anchor", "id", "mark", "first"))
-        same = np.zeros(len(ids), bool)
-        same[1:] = (anchor[1:] == anchor[:-1]) & (ids[1:] == ids[:-1]) & (marks[1:] == marks[:-1]) & (first[1:] == first[:-1])
-        if same.any():  # of repeated rows
-            return search(table.filter(pa.array(~same)))
+
+def compared(shards: DataFrame, units: Units) -> DataFrame:
+    """``meets, check, id, mark, start, stop``: ranges that start earlier, and windows yet to be compared.
+
+    The latter have their hash in ``meets`` and a second one in ``check``, which is null for ranges.
+    """
+
+    def found(table: pa.Table, row: np.ndarray, start: np.ndarray, stop: np.ndarray,
+              meets: np.ndarray | None = None, check: np.ndarray | None = None) -> pa.RecordBatch:
+        ids, marks, first = (table[c].to_numpy()[row] for c in ("id", "mark", "first"))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids ^ marks if meets is None else meets), pa.nulls(len(row), pa.int64()) if check is None else pa.array(check),
+             *map(pa.array, (ids, marks, first + start, first + stop))], ["meets", "check", "id", "mark", "start", "stop"])
+
+    def indexed(table: pa.Table) -> Iterator[pa.RecordBatch]:
         row, start = units.find(table["passage"].combine_chunks(), units.window)
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
-        new = np.flatnonzero(new)
-        last = np.append(new[1:], len(row))[:len(new)] - 1
-        at = first[row[new]]
-        return ranges(*map(pa.array, (ids[row[new]], marks[row[new]], at + start[new], at + start[last] + units.window)))
-
-    def repeated(batch: pa.RecordBatch, head: tuple | None) -> tuple[pa.Array, tuple]:
-        """Which whole windows follow an equal one; ``head`` is the first row of the last hash so far."""
-        names = ("anchor", "id", "mark", "first")
-        columns = [batch.column(c).to_numpy() for c in names]
-        columns.append(np.frombuffer(b"".join(batch.column("passage").to_pylist()), np.int64))
-        if head is not None:
-            columns = [np.append(h, c) for h, c in zip(head, columns, strict=True)]
-        anchor = columns[0]
-        new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-        at = np.maximum.accumulate(np.where(new, np.arange(len(anchor)), 0))
-        _, ids, marks, first, check = columns
-        other = (ids != ids[at]) | (marks != marks[at]) | (first != first[at])  # not a repeated row
-        later = other & (check == check[at])
-        return pa.array(later[head is not None:]), tuple(c[at[-1]] for c in columns)
-
-    def length(table: pa.Table) -> int:
-        return pc.sum(pc.subtract(table["stop"], table["first"])).as_py() or 0
+        new, last = _stretches(row, start)
+        yield found(table, row[new], start[new], start[last] + units.window)
+
+    def spread(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        hashes, sizes = units.hashes(table["passage"].to_pylist())
+        count = np.maximum(sizes - units.window + 1, 0)
+        row = np.repeat(np.arange(len(sizes)), count)
+        start = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+        meets, check = whole_windows(hashes, (np.cumsum(sizes) - sizes)[row] + start, units.window, units.piece)
+        _, head, group = np.unique(meets, return_index=True, return_inverse=True)
+        later = (head[group] != np.arange(len(meets))) & (check == check[head[group]])
+        new, last = _stretches(row[later], start[later])
+        yield found(table, row[later][new], start[later][new], start[later][last] + units.window)
+        row, start, meets, check = (x[~later] for x in (row, start, meets, check))
+        for i in range(0, len(row), 100_000):
+            s = slice(i, i + 100_000)
+            yield found(table, row[s], start[s], start[s] + units.window, meets[s], check[s])
+
+    def distinct(table: pa.Table) -> pa.Table:
+        columns = [table[c].to_numpy() for c in ("anchor", "id", "mark", "first")]
+        new = np.ones(table.num_rows, bool)
+        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        return table if new.all() else table.filter(pa.array(new))  # without repeated rows
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = head = None
+        held = shared = None  # shared: the anchor whose windows are spread
         for batch in batches:
-            settled = batch.filter(batch.column("passage").is_null())
-            yield ranges(*(settled.column(c) for c in ("id", "mark", "first", "stop")))
+            settled = pa.Table.from_batches([batch.filter(batch.column("passage").is_null())])
+            if settled.num_rows:
+                size = settled["stop"].to_numpy() - settled["first"].to_numpy()
+                yield found(settled, np.arange(len(size)), np.zeros(len(size), np.int64), size)
             batch = batch.filter(batch.column("passage").is_valid())
-            whole = pc.equal(pc.binary_length(batch.column("passage")), 8)
-            windows, batch = batch.filter(whole), batch.filter(pc.invert(whole))
-            if windows.num_rows:
-                later, head = repeated(windows, head)
-                yield ranges(*(windows.filter(later).column(c) for c in ("id", "mark", "first", "stop")))
             for at in range(0, batch.num_rows, 4_000):
                 table = pa.Table.from_batches([batch.slice(at, 4_000)])
                 held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-                if length(held) >= INDEX_UNITS:
+                if shared is None:
+                    shared = held["anchor"][0].as_py()
+                if _length(held) >= INDEX_UNITS:
+                    held = distinct(held)
                     anchors = held["anchor"].to_numpy()
-                    whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
-                    if whole:
-                        yield search(held.slice(0, whole))
-                        held = held.slice(whole)
-        if held is not None:
-            yield search(held)
+                    head, whole = np.searchsorted(anchors, shared, "right"), np.searchsorted(anchors, anchors[-1])
+                    if head:
+                        yield from spread(held.slice(0, head))
+                    if whole > head:
+                        yield from indexed(held.slice(head, whole - head))
+                    held = held.slice(max(head, whole))
+                    if _length(held) >= INDEX_UNITS:
+                        shared = anchors[-1]
+                        yield from spread(held)
+                        held = held.slice(held.num_rows)
+        if held is not None and held.num_rows:
+            held = distinct(held)
+            anchors = held["anchor"].to_numpy()
+            head, whole = np.searchsorted(anchors, shared, "right"), np.searchsorted(anchors, anchors[-1])
+            if whole > head:
+                yield from indexed(held.slice(head, whole - head))
+            for part in (held.slice(0, head), held.slice(max(head, whole))):
+                if part.num_rows:
+                    yield from spread(part)
+
+    return shards.mapInArrow(scan, "meets long, check long, id long, mark long, start long, stop long")
+
+
+def _length(table: pa.Table) -> int:
+    return pc.sum(pc.subtract(table["stop"], table["first"])).as_py() or 0
+
 
-    once = passages.repartition("anchor").sortWithinPartitions("anchor", "id", "mark", "first")
-    return once.mapInArrow(scan, "id long, mark long, start long, stop long")
+def _earlier(passages: DataFrame, units: Units) -> DataFrame:
+    """``id, mark, start, stop``: ranges covered by windows that also start earlier."""
+    equal = Window.partitionBy("meets", "check").orderBy("id", "mark", "start")
+    return (compared(in_shards(passages), units).withColumn("nth", F.rank().over(equal))
+            .filter("check IS NULL OR nth > 1").select("id", "mark", "start", "stop"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -334,7 +299,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 def repeated_passages(rows: DataFrame, units: Units) -> DataFrame:
     """What has to be compared, by ``anchor``, for ``rows`` as ``keyed`` gives them."""
     found = rows.join(_repeated(_anchors(rows, units)), "key").select("id", "mark", "text", "runs")
-    return _passages(found, units, common_anchors(rows, units))
+    return _passages(found, units)
 
 
 def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:

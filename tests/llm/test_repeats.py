@@ -86,28 +86,47 @@ def test_texts_larger_than_a_slice(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_windows_of_common_anchors_match_brute_force(spark, seed, monkeypatch):
-    """Every anchor counts as common, so that all windows meet by their own hash."""
-    monkeypatch.setattr(repeats, "COMMON_RUNS", 1)
-    monkeypatch.setattr(repeats, "SAMPLE", 1)
+def test_windows_of_large_anchors_match_brute_force(spark, seed, monkeypatch):
+    """Every anchor is too large for an index, so that all windows meet by their own hash."""
+    monkeypatch.setattr(repeats, "INDEX_UNITS", 1)
     test_bytes_match_brute_force(spark, seed)
     test_words_match_brute_force(spark, seed)
-    if seed == 1:
-        test_texts_larger_than_a_slice(spark)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_small_shards_match_brute_force(spark, seed, monkeypatch):
+    """Shards hold a few anchors each, some of which go on in the next one."""
+    monkeypatch.setattr(repeats, "INDEX_UNITS", 3000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        test_bytes_match_brute_force(spark, seed)
+        test_words_match_brute_force(spark, seed)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_line_between_different_texts_is_spread(spark):
-    """Invented texts around one line: what meets by one anchor doesn't grow with their number."""
+    """Invented texts around one line: the passages of its anchors fill several shards, and few windows meet."""
     rng = random.Random(7)
     words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(5000)]
-    line = " ".join(rng.choices(words, k=40))
+    line = " ".join(rng.choices(words, k=22))
     rows = [(i, " ".join([*rng.choices(words, k=25), line, *rng.choices(words, k=25)])) for i in range(9000)]
-    df = repeats.keyed(spark.createDataFrame(rows, "doc_id long, text string"))
-    for units in (repeats.Units(100, run_length_index.PIECE, run_length_index.byte_hashes, run_length_index.cut_bytes,
-                                run_length_index.earlier_strings),
-                  repeats.Units(20, fm_index.PIECE, fm_index.word_hashes, fm_index.cut_words, fm_index.earlier_sequences)):
-        largest = repeats.repeated_passages(df, units).groupBy("anchor").count().agg(F.max("count")).first()[0]
-        assert largest < repeats.COMMON_RUNS
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    df = repeats.keyed(docs)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for units in (repeats.Units(100, run_length_index.PIECE, run_length_index.byte_hashes, run_length_index.cut_bytes,
+                                    run_length_index.earlier_strings),
+                      repeats.Units(20, fm_index.PIECE, fm_index.word_hashes, fm_index.cut_words, fm_index.earlier_sequences)):
+            shards = repeats.in_shards(repeats.repeated_passages(df, units)).withColumn("shard", F.spark_partition_id()).cache()
+            sizes = [r["count"] for r in shards.groupBy("shard").count().collect()]
+            assert max(sizes) < 2 * sum(sizes) / 8
+            windows = repeats.compared(shards.drop("shard"), units).filter("check IS NOT NULL")
+            assert windows.groupBy("meets").count().agg(F.max("count")).first()[0] < 500
+            shards.unpersist()
+        assert {(r.doc_id > 0, r.n_removed) for r in drop_repeated_words(docs, 20).collect()} >= {(False, 0), (True, 22)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_different_texts_under_one_id_or_none(spark):
