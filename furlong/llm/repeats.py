@@ -100,7 +100,7 @@ def _anchors(rows: DataFrame, units: Units) -> DataFrame:
 
     An anchor's first run in a batch carries 1, or 2 for more, and meets those of
     other batches. The others know already that there are more; they carry 0 and
-    are dealt out evenly.
+    are dealt out by document.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,8 +116,8 @@ def _anchors(rows: DataFrame, units: Units) -> DataFrame:
             _, at, counts = np.unique(meets, return_index=True, return_counts=True)
             times[at] = np.minimum(counts, 2)
             others = times == 0
-            meets[others] = (keys[others].view(np.uint64) ^ place[others].astype(np.uint64) << np.uint64(20)) * _ODD
             meets, place = meets.view(np.int64), place << 2 | times
+            meets[others] = keys[others]
             for i in range(0, len(keys), 100_000):
                 s = slice(i, i + 100_000)
                 yield pa.RecordBatch.from_arrays([pa.array(x[s]) for x in (meets, keys, place)], ["meets", "key", "place"])
@@ -172,10 +172,10 @@ def _passages(rows: DataFrame, units: Units) -> DataFrame:
                             settled[1] = b
                         else:
                             if settled[1]:
-                                out.append((hash((i, a)), i, mark, *settled, None))
+                                out.append((mark, i, mark, *settled, None))
                             settled = [a, b]
                     if settled[1]:
-                        out.append((hash((i, 0)), i, mark, *settled, None))
+                        out.append((mark, i, mark, *settled, None))
                 if out:
                     kinds = [pa.int64()] * 5 + [pa.binary()]
                     yield pa.RecordBatch.from_arrays(
@@ -209,7 +209,7 @@ def compared(shards: DataFrame, units: Units) -> DataFrame:
               meets: np.ndarray | None = None, check: np.ndarray | None = None) -> pa.RecordBatch:
         ids, marks, first = (table[c].to_numpy()[row] for c in ("id", "mark", "first"))
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids ^ marks if meets is None else meets), pa.nulls(len(row), pa.int64()) if check is None else pa.array(check),
+            [pa.array(ids ^ marks & 0xFFFF if meets is None else meets), pa.nulls(len(row), pa.int64()) if check is None else pa.array(check),
              *map(pa.array, (ids, marks, first + start, first + stop))], ["meets", "check", "id", "mark", "start", "stop"])
 
     def indexed(table: pa.Table) -> Iterator[pa.RecordBatch]:
