@@ -38,7 +38,7 @@ from furlong.session import ship_package
 #: Units that are searched for anchors at a time.
 SCAN_UNITS = 1 << 20
 #: Units that a shard indexes at a time; three ranks below twice this fit into one 64-bit key.
-INDEX_UNITS = 1 << 20
+INDEX_UNITS = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OTHER_ODD = np.uint64(0xC2B2AE3D27D4EB4F)
