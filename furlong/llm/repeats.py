@@ -361,30 +361,36 @@ def suffix_order(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     """
     n = len(symbols)
     bits = max(1, n.bit_length())
-    rank, reached = symbols.astype(np.uint64), 1
+    places = np.arange(n, dtype=np.uint64)
+    rank, reached = symbols.astype(np.uint32), 1
+    pair, new = np.empty(n, np.uint64), np.zeros(n, bool)
     while True:
-        ahead = np.zeros(n, np.uint64)
-        ahead[:n - reached] = rank[reached:] + np.uint64(1) if reached < n else 0
-        pair = rank << np.uint64(bits) | ahead
+        pair[:] = rank
+        pair <<= np.uint64(bits)
+        if reached < n:
+            pair[:n - reached] += rank[reached:]
+            pair[:n - reached] += np.uint64(1)
         if 3 * bits <= 64:
             pair <<= np.uint64(bits)
-            pair |= np.arange(n, dtype=np.uint64)
+            pair |= places
             pair.sort()
-            order = (pair & np.uint64((1 << bits) - 1)).astype(np.int64)
+            order = (pair & np.uint64((1 << bits) - 1)).view(np.int64)
             pair >>= np.uint64(bits)
         else:  # one anchor's passages alone are that many
             order = np.argsort(pair, kind="stable")
             pair = pair[order]
-        new = np.cumsum(np.concatenate([[False], pair[1:] != pair[:-1]]))
-        rank = np.empty(n, np.uint64)
-        rank[order] = new
+        np.not_equal(pair[1:], pair[:-1], out=new[1:])
+        ranks = np.cumsum(new, dtype=np.uint32)
+        rank[order] = ranks
         reached *= 2
-        if reached >= depth or new[-1] == n - 1:
+        if reached >= depth or ranks[-1] == n - 1:
             return order, rank.astype(np.int64)
 
 
 def later_windows(classes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The places, in rising order, of windows whose class has an earlier place."""
-    order = np.lexsort((places, classes))
-    same = classes[order][1:] == classes[order][:-1]
-    return np.sort(places[order][1:][same])
+    """The places, in rising order, of windows whose class has an earlier place; both are below 2^32."""
+    both = classes.astype(np.uint64) << np.uint64(32) | places.astype(np.uint64)
+    both.sort()
+    classes = both >> np.uint64(32)
+    later = both[1:][classes[1:] == classes[:-1]] & np.uint64(0xFFFFFFFF)
+    return np.sort(later.astype(np.int64))

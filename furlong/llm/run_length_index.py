@@ -48,31 +48,39 @@ class RunLengthIndex:
         inside[ends] = False
         text[inside], text[ends] = data.astype(np.int64) + len(passages), np.arange(len(passages))
         values, dense = np.unique(text, return_inverse=True) if len(passages) + 256 > n else (None, text)
-        self.text = text
         self.order, self.rank = suffix_order(dense, int(self.sizes.max(initial=0)) + 1)
         before = text[self.order - 1]
         self.run_starts = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         self.sampled = np.sort(self.order[self.run_starts] - 1)
-        self.sampled = np.unique(np.append(self.sampled[self.sampled >= 0], n - 1))
+        self.sampled = self.sampled[np.searchsorted(self.sampled, 0):]
+        if not len(self.sampled) or self.sampled[-1] != n - 1:
+            self.sampled = np.append(self.sampled, n - 1)
+        # eight bytes of the line in one number; separators are zeros here
+        line = np.zeros(n + 8, np.uint8)
+        line[:n][inside] = data
+        self.eight = np.ndarray(n + 1, "<u8", line, strides=(1,)).copy()
+        self.room = np.repeat(ends, self.sizes + 1) - np.arange(n)
         self.lengths = self._compare(self.sampled)
 
     def _compare(self, places: np.ndarray) -> np.ndarray:
         """How far the suffixes at ``places`` agree with those before them in order."""
         at = self.rank[places]
         other = self.order[at - 1]
+        room = np.where(at > 0, np.minimum(self.room[places], self.room[other]), 0)
         length = np.zeros(len(places), np.int64)
-        open_ = np.flatnonzero(at > 0)
+        open_ = np.flatnonzero(room)
+        a, b = places[open_], other[open_]
         while len(open_):
-            a, b = places[open_] + length[open_], other[open_] + length[open_]
-            open_ = open_[self.text[a] == self.text[b]]
-            length[open_] += 1
-        return length
+            differ = self.eight[a] ^ self.eight[b]
+            lowest = differ & (~differ + np.uint64(1))
+            length[open_] += np.bitwise_count(lowest - np.uint64(1)) >> 3  # 8 if none differs
+            more = (differ == 0) & (length[open_] < room[open_])
+            open_, a, b = open_[more], a[more] + 8, b[more] + 8
+        return np.minimum(length, room)
 
     def match_lengths(self) -> np.ndarray:
         """For every place of the text, how long its match with the suffix before it in order is."""
-        places = np.arange(len(self.text))
-        sample = np.searchsorted(self.sampled, places)
-        return self.lengths[sample] + self.sampled[sample] - places
+        return np.repeat(self.lengths + self.sampled, np.diff(self.sampled, prepend=-1)) - np.arange(len(self.rank))
 
 
 def earlier_strings(passages: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
