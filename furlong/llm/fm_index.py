@@ -1,11 +1,13 @@
 """Removing word sequences that a corpus repeats, with an FM-index per shard.
 
 A shard's passages are indexed by their Burrows-Wheeler transform, held in a
-wavelet tree: one row of bits per binary digit of the words' numbers, each with
-running counts. Every passage then streams through the index again. A backward
-search reads a window's words from the last to the first and narrows the range
-of suffixes that begin with them; as soon as one suffix is left, the window
-occurs nowhere else. Windows that end in the same range are equal.
+wavelet tree: one row of packed bits per binary digit of the words' numbers, with a
+count for every 64. The passages then stream through the index from their ends.
+Each step of the backward search puts one more word in front of the current match
+and narrows the range of suffixes that begin with it. A match as long as the
+window gives the window's range: windows in the same range are equal, and one that
+is alone in its range occurs nowhere else. The match then loses its last word, which
+widens the range, and the search goes on with the word before.
 """
 
 from __future__ import annotations
@@ -62,38 +64,49 @@ class WaveletTree:
     """Counts of any symbol before any place of a sequence, in one step per binary digit."""
 
     def __init__(self, symbols: np.ndarray):
-        self.levels, self.zeros = [], []
-        for bit in range(max(1, int(symbols.max(initial=0)).bit_length()) - 1, -1, -1):
-            ones = (symbols >> bit & 1).astype(bool)
-            self.levels.append(np.concatenate([[0], np.cumsum(ones)]).astype(np.int32))
-            self.zeros.append(len(symbols) - int(self.levels[-1][-1]))
+        self.levels = []
+        for digit in range(max(1, int(symbols.max(initial=0)).bit_length()) - 1, -1, -1):
+            ones = (symbols >> digit & 1).astype(bool)
+            bits = np.packbits(np.append(ones, np.zeros(64 - len(ones) % 64, bool)), bitorder="little").view("<u8")
+            before = np.cumsum(np.bitwise_count(bits), dtype=np.int32)
+            self.levels.append((digit, bits, np.append(np.int32(0), before[:-1]), len(symbols) - int(before[-1])))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
 
-    def narrow(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the symbols between ``low`` and ``high`` that equal ``symbol`` lie once all are sorted stably."""
-        for depth, (ones, zeros) in enumerate(zip(self.levels, self.zeros, strict=True)):
-            bit = (symbol >> (len(self.levels) - 1 - depth) & 1).astype(bool)
-            a, b = ones[low], ones[high]
-            low = np.where(bit, zeros + a, low - a)
-            high = np.where(bit, zeros + b, high - b)
-        return low, high
+    def narrow(self, symbol: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Where the symbols before ``places`` that equal ``symbol`` end once all are sorted stably."""
+        for digit, bits, before, zeros in self.levels:
+            block = places >> 6
+            lower = (np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)
+            ones = before[block] + np.bitwise_count(bits[block] & lower)
+            places = np.where(symbol >> digit & 1, zeros + ones, places - ones)
+        return places
 
 
 class FmIndex:
-    def __init__(self, text: np.ndarray, depth: int):
-        order, _ = suffix_order(text, depth)
+    """Ranges of the suffixes, in order, that begin with a pattern; a range is a column of low and high."""
+
+    def __init__(self, text: np.ndarray, window: int):
+        order, _ = suffix_order(text, window)
         self.tree = WaveletTree(text[order - 1])
         counts = np.bincount(text, minlength=int(text.max(initial=0)) + 1)
-        self.first = np.cumsum(counts) - counts
-        # the tree's stable sort puts symbols by their reversed digits' groups; this is each group's start
-        zero = np.zeros(len(counts), np.int64)
-        self.base, _ = self.tree.narrow(np.arange(len(counts)), zero, zero)
-
-    def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # the tree's stable sort puts symbols by their reversed digits' groups; this leads back from there
+        self.shift = np.cumsum(counts) - counts - self.tree.narrow(np.arange(len(counts)), np.zeros(len(counts), np.int64))
+        padded = np.append(text, np.zeros(window, text.dtype))
+        new = np.zeros(len(text), bool)
+        for step in range(window - 1):
+            symbols = padded[order + step]
+            new[1:] |= symbols[1:] != symbols[:-1]
+        self.group = np.cumsum(new)
+        self.edges = np.concatenate([[0], np.flatnonzero(new), [len(text)]])
+
+    def extend(self, symbol: np.ndarray, found: np.ndarray) -> np.ndarray:
         """From the suffixes that begin with a pattern to those that begin with ``symbol`` and the pattern."""
-        low, high = self.tree.narrow(symbol, low, high)
-        shift = self.first[symbol] - self.base[symbol]
-        return low + shift, high + shift
+        return self.tree.narrow(symbol, found) + self.shift[symbol]
+
+    def widen(self, found: np.ndarray) -> np.ndarray:
+        """From the suffixes that begin with a window to those that begin with all of it but the last word."""
+        group = self.group[found[0]]
+        return np.stack([self.edges[group], self.edges[group + 1]])
 
 
 def earlier_sequences(passages: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,21 +119,24 @@ def earlier_sequences(passages: pa.Array, window: int) -> tuple[np.ndarray, np.n
     _, word = np.unique(hashes, return_inverse=True)
     text = np.zeros(len(word) + len(passages), np.int64)  # separators are 0
     text[np.arange(len(word)) + row] = word + 1
-    begins = np.cumsum(sizes) - sizes + np.arange(len(passages))
+    ends = np.cumsum(sizes) + np.arange(len(passages))
     index = FmIndex(text, window)
 
-    windows = np.maximum(sizes - window + 1, 0)
-    of = np.repeat(np.arange(len(sizes)), windows)
-    place = begins[of] + np.arange(len(of)) - (np.cumsum(windows) - windows)[of]
-    low, high = np.zeros(len(of), np.int64), np.full(len(of), len(text))
-    for step in range(window - 1, -1, -1):
-        low, high = index.extend(text[place + step], low, high)
-        shared = high - low > 1
-        if not shared.all():
-            low, high, place = low[shared], high[shared], place[shared]
-    later = later_windows(low, place)
-    of = np.searchsorted(begins, later, "right") - 1
-    return of, later - begins[of]
+    longest = np.argsort(-sizes, kind="stable")
+    found = np.stack([np.zeros(len(sizes), np.int64), np.full(len(sizes), len(text))])
+    ranges, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for step in range(1, int(sizes.max(initial=0)) + 1):
+        open_ = longest[:np.searchsorted(-sizes[longest], -step, "right")]
+        place = ends[open_] - step
+        found = index.extend(text[place], found[:, :len(open_)])
+        if step >= window:
+            shared = found[1] - found[0] > 1
+            ranges.append(found[0][shared])
+            places.append(place[shared])
+            found = index.widen(found)
+    later = later_windows(np.concatenate(ranges), np.concatenate(places))
+    of = np.searchsorted(ends, later, "right")
+    return of, later - (ends - sizes)[of]
 
 
 def cut_words(text: bytes, ranges: list[tuple[int, int]]) -> list[bytes]:
