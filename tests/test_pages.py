@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from furlong.plans import pages as P
 from furlong.plans.pages import FORM_GRID_LABELS
 from furlong.schemas import FORM_GRID_COLUMNS, RACE_DETAILS, RACE_PAGES
 from furlong.session import fresh_folder, ship_package
+from furlong.sources import pages as S
 from furlong.sources.pages import parse_used_pages
 from furlong.sources.store import TableStore
 
@@ -336,3 +338,14 @@ def test_details_of_complete_races_load_behind_stored_ones(spark, hand_pages, tm
     spark.createDataFrame([("R0", *["stored"] * 7)], RACE_DETAILS).write.parquet(f"{tmp_path}/race_details.parquet")
     rows = {r.race_id: (r.total_prize, r.winning_time, r.first_prize) for r in jobs.load_race_details(spark, str(tmp_path)).collect()}
     assert rows == {"R0": ("stored",) * 3, "R1": ("$35,000", "1:09.45", None)}
+
+
+def test_pages_are_read_in_runs_of_bounded_size(monkeypatch):
+    rows = [{"race_id": str(i), "kind": "form", "load_seq": i, "html": FORM_PAGE if i % 5 else None} for i in range(20)]
+    batch = pa.RecordBatch.from_pylist(rows, schema=pa.schema(
+        [("race_id", pa.string()), ("kind", pa.string()), ("load_seq", pa.int64()), ("html", pa.string())]))
+    whole = [r for b in S._read_batches([batch]) for r in b.to_pylist()]
+    monkeypatch.setattr(S, "RUN_BYTES", 3 * len(FORM_PAGE), raising=False)
+    runs = [b.to_pylist() for b in S._read_batches([batch])]
+    assert [r for run in runs for r in run] == whole and len(whole) == 20
+    assert max(sum(r["load_seq"] % 5 > 0 for r in run) for run in runs) == 3
