@@ -131,11 +131,14 @@ def record_counts(c: str | Column) -> Column:
     """[starts, wins, seconds, thirds] as array<smallint>, or NULL for any other text.
 
     One pattern check and one split per value; the four counts are then taken
-    from the array, so a record is parsed once however many counts are used.
+    from the array, so a record is parsed once however many counts are used. The split
+    is at a single character, because Java compiles any other pattern anew for every value.
+    The cast ignores white space around a count, if it is ASCII.
     """
     x = col(c)
-    digits = F.split(F.regexp_replace(x, "[^0-9:-]", ""), "[:-]")
-    return F.when(x.rlike(_RECORD), digits.try_cast("array<smallint>"))
+    plain = F.when(F.octet_length(x) == F.char_length(x), x).otherwise(F.regexp_replace(x, "[^0-9:-]", ""))
+    counts = F.split(F.replace(plain, F.lit(":"), F.lit("-")), "-")
+    return F.when(x.rlike(_RECORD), counts.try_cast("array<smallint>"))
 
 
 def record_part_of(counts: Column, part: str) -> Column:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from furlong.functions import events, races, runners as R
+from furlong.functions.text import num, unicode_trim
 from furlong.plans.meetings import transform_meetings
 from furlong.schemas import MEETINGS
 
@@ -137,3 +140,22 @@ def test_compat_flags_missing_number_as_emergency(spark):
     compat = [r.is_emergency_runner for r in transform_horse_results(df, compat=True).collect()]
     assert plain == [False, True, False]
     assert compat == [True, True, False]
+
+
+def test_white_space_of_any_kind_is_trimmed_around_values(spark):
+    spaces = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame([(f"{c}a{c}b{c}{c}", f"{c}7{c}", f"{c}12{c}:{c}3 - 2-1{c}") for c in spaces], "t string, n string, r string")
+    number = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
+    digits = F.split(F.regexp_replace("r", "[^0-9:-]", ""), "[:-]").try_cast("array<smallint>")
+    wrong = df.where(
+        (unicode_trim("t") != F.regexp_replace("t", r"(?U)^\s+|\s+$", ""))
+        | ~num("n").eqNullSafe(F.when(F.col("n").rlike(number), F.regexp_extract("n", number, 1).try_cast("double")))
+        | ~R.record_counts("r").eqNullSafe(F.when(F.col("r").rlike(R._RECORD), digits)))
+    assert wrong.count() == 0
+
+
+def test_records_are_split_without_compiling_a_pattern_for_each(spark):
+    df = spark.createDataFrame([("12: 3-2-1",)], "career string").select(R.record_counts("career").alias("counts"))
+    assert df.first().counts == [12, 3, 2, 1]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"split\(.*, (\S+), -1\)", plan) == ["-"]
