@@ -10,7 +10,7 @@ tables throughout; the driver only sees a few sums per round.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions import runners as R
@@ -24,30 +24,22 @@ PRECISION = 5e-4
 ROUNDS = 200
 
 
-def _race_results(runner: Column, field: Column) -> Column:
-    """A runner's comparisons with the others of its race: won, lost, gradient and curvature."""
-    def add(total: Column, other: Column) -> Column:
-        won = (runner["finish"] < other["finish"]).cast("long")
-        sign = 2 * won - 1
-        surprise = 1 / (1 + F.exp(sign * (runner["strength"] - other["strength"])))
-        compared = (runner["finish"] != other["finish"]) & (runner["horse"] != other["horse"])
-        return F.when(compared, F.struct(
-            (total["won"] + won).alias("won"), (total["lost"] + 1 - won).alias("lost"),
-            (total["gradient"] - sign * surprise).alias("gradient"),
-            (total["curvature"] + surprise * (1 - surprise)).alias("curvature"))).otherwise(total)
-
-    none = F.struct(F.lit(0).cast("long").alias("won"), F.lit(0).cast("long").alias("lost"),
-                    F.lit(0.0).alias("gradient"), F.lit(0.0).alias("curvature"))
-    return F.aggregate(field, none, add)
-
-
 def _compare(runs: DataFrame, strengths: DataFrame) -> DataFrame:
-    """Per horse, the comparisons of all its races under the given strengths."""
+    """Per horse, the comparisons of all its races under the given strengths: won, lost, gradient and curvature.
+
+    A race's pairs are rows of their own, which Spark adds up in compiled code and before the shuffle.
+    """
     fields = (runs.join(strengths.select("horse", "strength"), "horse").groupBy("race_id")
               .agg(F.collect_list(F.struct("horse", "finish", "strength")).alias("field")))
-    each = fields.select(F.explode(F.transform("field", lambda r: F.struct(
-        r["horse"].alias("horse"), _race_results(r, F.col("field")).alias("sum")))).alias("r"))
-    return each.groupBy("r.horse").agg(*[F.sum(f"r.sum.{c}").alias(c) for c in ("won", "lost", "gradient", "curvature")])
+    pairs = fields.select("field", F.explode("field").alias("own")).select("own", F.explode("field").alias("other"))
+    won = (F.col("own.finish") < F.col("other.finish")).cast("long")
+    sign = 2 * won - 1
+    surprise = 1 / (1 + F.exp(sign * (F.col("own.strength") - F.col("other.strength"))))
+    return (pairs.where("own.finish != other.finish and own.horse != other.horse")
+            .select("own.horse", won.alias("won"), sign.alias("sign"), surprise.alias("surprise"))
+            .groupBy("horse").agg(F.sum("won").alias("won"), F.sum(1 - F.col("won")).alias("lost"),
+                                  F.sum(-F.col("sign") * F.col("surprise")).alias("gradient"),
+                                  F.sum(F.col("surprise") * (1 - F.col("surprise"))).alias("curvature")))
 
 
 def _combination(history: int, sums) -> np.ndarray:
@@ -64,7 +56,7 @@ def horse_strength_ratings(runners: DataFrame) -> DataFrame:
     Two rows of a race are one comparison if horses (names in any case) and finishing
     positions differ. Rows without a name or position are left out. The logarithms of
     the ratings maximise the likelihood of all comparisons times a standard normal
-    prior each. A race's field, some dozens of runners, is compared within one row.
+    prior each. A race's field is some dozens of runners.
     """
     work_root(runners.sparkSession)
     runs = runners.select("race_id", F.lower("name").alias("horse"), R.finish().alias("finish")).where(

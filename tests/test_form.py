@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from furlong.plans import jobs
 from furlong.plans.form import runner_prior_form
-from furlong.plans.ratings import horse_strength_ratings
+from furlong.plans.ratings import _compare, horse_strength_ratings
 from furlong.plans.winners import predict_race_winners
 from furlong.schemas import HORSE_RESULTS, MEETINGS
 from furlong.session import fresh_folder
@@ -121,3 +121,11 @@ def test_jobs_read_the_stored_tables(spark, sf001, odd):
         totals = chances.groupBy("race_id", "run_date").agg(F.sum("win_probability").alias("s"))
         assert totals.where(~F.col("s").between(1 - 1e-6, 1 + 1e-6)).isEmpty()
         assert jobs.horse_strength_ratings(spark, folder).where("rating > 0").count() > 0
+
+
+def test_comparisons_are_added_up_in_compiled_code(spark):
+    runs = spark.createDataFrame([("r", "a", 1), ("r", "b", 2), ("r", "b", 3), ("r", "c", 2)], "race_id string, horse string, finish int")
+    compared = _compare(runs, runs.select("horse", F.lit(0.0).alias("strength")).distinct())
+    assert {r.horse: (r.won, r.lost, r.gradient, r.curvature) for r in compared.collect()} == {
+        "a": (3, 0, -1.5, 0.75), "b": (0, 3, 1.5, 0.75), "c": (1, 1, 0.0, 0.5)}
+    assert "lambda" not in compared._jdf.queryExecution().optimizedPlan().toString()
