@@ -7,6 +7,7 @@ rows into pages and reads them back.
 
 from __future__ import annotations
 
+import gc
 import html
 import os
 
@@ -349,3 +350,15 @@ def test_pages_are_read_in_runs_of_bounded_size(monkeypatch):
     runs = [b.to_pylist() for b in S._read_batches([batch])]
     assert [r for run in runs for r in run] == whole and len(whole) == 20
     assert max(sum(r["load_seq"] % 5 > 0 for r in run) for run in runs) == 3
+
+
+def test_a_page_is_freed_as_soon_as_it_is_read():
+    S.read_page("R1", "form", 1, FORM_PAGE)
+    gc.collect()
+    gc.disable()
+    try:
+        for _ in range(5):
+            S.read_page("R1", "form", 1, FORM_PAGE)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
